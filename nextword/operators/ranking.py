@@ -23,13 +23,21 @@ from pyspark.sql import functions as F
 
 from ..schemas import CONTEXT
 
-KB_ORDER = [F.col("w1").asc(), F.col("w2").asc(), F.col("prob").desc(), F.col("w3").asc()]
-CONTEXT_ORDER = [F.col("prob").desc(), F.col("w3").asc()]
+
+
+def kb_order() -> list:
+    """The knowledge-base order: context ascending, prob descending, w3 ascending."""
+    return [F.col("w1").asc(), F.col("w2").asc(), F.col("prob").desc(), F.col("w3").asc()]
+
+
+def context_order() -> list:
+    """The order of continuations inside a context."""
+    return [F.col("prob").desc(), F.col("w3").asc()]
 
 
 def sort_knowledge_base(scores: DataFrame) -> DataFrame:
     """Kept scores in the global knowledge-base order (range-partitioned sort)."""
-    return scores.orderBy(*KB_ORDER)
+    return scores.orderBy(*kb_order())
 
 
 def _sorted_with_ids(df: DataFrame, order) -> DataFrame:
@@ -66,7 +74,7 @@ def positions(df: DataFrame, order=None, name: str = "pos") -> DataFrame:
     Positions run from 1 to the row count without gaps; ``order`` must be a
     total order (the knowledge-base order is, as trigrams are unique).
     """
-    order = order or KB_ORDER
+    order = order or kb_order()
     tagged = _sorted_with_ids(df, order)
     offsets = _partition_offsets(tagged)
     cols = [c for c in df.columns]
@@ -85,7 +93,7 @@ def rank_all(scores: DataFrame, name: str = "rank") -> DataFrame:
     in earlier partitions from a small per-chunk table, so a hot context is
     ranked by many tasks in parallel.
     """
-    tagged = _sorted_with_ids(scores, KB_ORDER)
+    tagged = _sorted_with_ids(scores, kb_order())
     chunks = tagged.groupBy(*CONTEXT, "_part").agg(
         F.count(F.lit(1)).alias("_rows"), F.min("_idx").alias("_first"))
     earlier = Window.partitionBy(*CONTEXT).orderBy("_part").rowsBetween(
@@ -107,7 +115,7 @@ def top_k_next_words(scores: DataFrame, k: int = 5, name: str = "rank") -> DataF
     Ties in ``prob`` get distinct ranks through ``w3``. Every context keeps
     ``min(k, kept)`` rows.
     """
-    w = Window.partitionBy(*CONTEXT).orderBy(*CONTEXT_ORDER)
+    w = Window.partitionBy(*CONTEXT).orderBy(*context_order())
     return (
         scores.withColumn(name, F.row_number().over(w))
         .where(F.col(name) <= k)
