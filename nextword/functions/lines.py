@@ -41,14 +41,32 @@ def line_regex(token_pattern: str = HEBREW_TOKEN) -> str:
     return rf"\A{tok} {tok} {tok}\t[0-9]{{4}}\t[0-9]+{NOT_LINE_TERMINATOR}*\z"
 
 
-def fields(value: Column) -> Column:
-    """The tab-separated fields of a line, empty trailing fields kept."""
-    return F.split(value, "\t", -1)
+def tab_count(value: Column) -> Column:
+    """Number of tabs in a line (fields minus one)."""
+    return F.length(value) - F.length(F.replace(value, F.lit("\t"), F.lit("")))
 
 
-def field(value: Column, index: int) -> Column:
-    """Field ``index`` (0-based) of a line, null when the line is shorter."""
-    return F.get(fields(value), index)
+def field(value: Column, index: int, checked: bool = False) -> Column:
+    """Field ``index`` (0-based) of a tab-separated line.
+
+    Uses byte-level ``substring_index`` instead of a regex split. Null when
+    the line has fewer fields, unless ``checked`` says the layout was already
+    validated.
+    """
+    part = F.substring_index(value, "\t", index + 1)
+    if index > 0:
+        part = F.substring_index(part, "\t", -1)
+    if checked or index == 0:
+        return part
+    return F.when(tab_count(value) >= index, part)
+
+
+def trigram_words(value: Column):
+    """``(w1, w2, w3)`` of a line whose first field is three space-separated tokens."""
+    tri = F.substring_index(value, "\t", 1)
+    return (F.substring_index(tri, " ", 1),
+            F.substring_index(F.substring_index(tri, " ", 2), " ", -1),
+            F.substring_index(tri, " ", -1))
 
 
 def count_text(raw: Column) -> Column:
@@ -61,9 +79,9 @@ def parse_count(raw: Column) -> Column:
     return F.when(raw.rlike(DIGITS), raw.try_cast("bigint"))
 
 
-def occurrences_of(value: Column) -> Column:
+def occurrences_of(value: Column, checked: bool = False) -> Column:
     """Occurrences of a line: field 3 without trailing spaces, digits only."""
-    return parse_count(count_text(field(value, 2)))
+    return parse_count(count_text(field(value, 2, checked)))
 
 
 def is_valid_line(value: Column, token_pattern: str = HEBREW_TOKEN) -> Column:
@@ -82,13 +100,13 @@ def reject_reason(value: Column, token_pattern: str = HEBREW_TOKEN) -> Column:
     Rules in order: ``null_or_empty``, ``line_terminator``,
     ``too_few_fields``, ``bad_trigram``, ``bad_year``, ``bad_count``.
     """
-    n_fields = F.size(fields(value))
-    count = count_text(field(value, 2))
+    n_fields = tab_count(value) + 1
+    count = count_text(field(value, 2, checked=True))
     return (
         F.when(value.isNull() | (value == ""), F.lit("null_or_empty"))
         .when(value.rlike(LINE_TERMINATORS), F.lit("line_terminator"))
         .when(n_fields < 3, F.lit("too_few_fields"))
         .when(~field(value, 0).rlike(trigram_regex(token_pattern)), F.lit("bad_trigram"))
-        .when(~field(value, 1).rlike(YEAR), F.lit("bad_year"))
+        .when(~field(value, 1, checked=True).rlike(YEAR), F.lit("bad_year"))
         .when(parse_count(count).isNull(), F.lit("bad_count"))
     )

@@ -20,6 +20,7 @@ from ..functions.lines import (
     occurrences_of,
     parse_count,
     reject_reason,
+    trigram_words,
 )
 
 
@@ -34,15 +35,16 @@ def filter_trigram_lines(lines: DataFrame, token_pattern: str = HEBREW_TOKEN) ->
 
 
 def _typed(lines: DataFrame) -> DataFrame:
+    """Typed columns of lines already known to have the corpus layout."""
     value = F.col("value")
-    words = F.split(field(value, 0), " ", -1)
+    w1, w2, w3 = trigram_words(value)
     return lines.select(
         "row_id",
-        F.get(words, 0).alias("w1"),
-        F.get(words, 1).alias("w2"),
-        F.get(words, 2).alias("w3"),
-        field(value, 1).try_cast("int").alias("year"),
-        occurrences_of(value).alias("occurrences"),
+        w1.alias("w1"),
+        w2.alias("w2"),
+        w3.alias("w3"),
+        field(value, 1, checked=True).try_cast("int").alias("year"),
+        occurrences_of(value, checked=True).alias("occurrences"),
         parse_count(field(value, 3)).alias("pages"),
         parse_count(field(value, 4)).alias("books"),
     )

@@ -20,6 +20,7 @@ from ..operators.counts import (
     unigram_counts,
 )
 from ..operators.parse import parse_ngram_records
+from ..session import materialize
 from ..operators.scoring import filter_valid_scores, score_trigrams
 
 
@@ -38,9 +39,16 @@ class CorpusCounts:
         return trigram_stats(self.trigrams, self.bigrams, self.unigrams, self.total)
 
 
-def count_records(records: DataFrame) -> CorpusCounts:
-    """All count tables of already parsed records."""
+def count_records(records: DataFrame, share: bool = True) -> CorpusCounts:
+    """All count tables of already parsed records.
+
+    With ``share`` the trigram totals are stored once (Parquet under the
+    checkpoint root) and every pooled count and join reads that table, so
+    the corpus is scanned and parsed once rather than once per branch.
+    """
     trigrams = trigram_counts(records)
+    if share:
+        trigrams = materialize(trigrams, "trigram-counts")
     return CorpusCounts(
         records=records,
         trigrams=trigrams,

@@ -72,7 +72,7 @@ def explode_subgrams(spark: SparkSession, base: str) -> DataFrame:
 
 def trigram_counts(spark: SparkSession, base: str) -> DataFrame:
     """Occurrences of every distinct trigram."""
-    return _counts(spark, base).trigrams
+    return C.trigram_counts(_records(spark, base))
 
 
 def bigram_counts(spark: SparkSession, base: str) -> DataFrame:

@@ -15,21 +15,38 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def spread_small_scan(df: DataFrame, key: str) -> DataFrame:
+    """Hash-spread a scan over the cluster when it has too few input splits.
+
+    A table stored as one file with one row group scans in a single task, so
+    the validation and parsing after it would run on one core. When the scan
+    has fewer partitions than the cluster's default parallelism, the rows
+    are hash-partitioned by ``key`` (deterministic, no sort). Large inputs
+    already scan in many splits and are left untouched, so they are never
+    shuffled before their first aggregation.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, key)
+    return df
+
+
 def read_corpus_lines(spark: SparkSession, base: str, name: str = "ngram_lines") -> DataFrame:
     """Raw corpus lines ``row_id, value``."""
-    return read_table(spark, base, name).select("row_id", "value")
+    return spread_small_scan(read_table(spark, base, name).select("row_id", "value"), "row_id")
 
 
 def read_line_updates(spark: SparkSession, base: str,
                       name: str = "ngram_line_updates") -> DataFrame:
     """Re-delivered corpus lines ``row_id, value, delivered_at``."""
-    return read_table(spark, base, name).select("row_id", "value", "delivered_at")
+    return spread_small_scan(
+        read_table(spark, base, name).select("row_id", "value", "delivered_at"), "row_id")
 
 
 def read_requests(spark: SparkSession, base: str,
                   name: str = "prediction_requests") -> DataFrame:
     """The next-word request log."""
-    return read_table(spark, base, name)
+    return spread_small_scan(read_table(spark, base, name), "request_id")
 
 
 def read_context_pairs(spark: SparkSession, base: str,
