@@ -435,3 +435,12 @@ def quarantine_rejected_lines(spark: SparkSession, base: str) -> DataFrame:
     """Lines that give no record, written to a quarantine table."""
     path = f"{_work(spark, 'quarantine')}/lines"
     return T.quarantine_lines(spark, _lines(spark, base), path)
+
+
+def beam_phrase_completion(spark: SparkSession, base: str) -> DataFrame:
+    """The three best three-word continuations of every compared context."""
+    pairs = _pairs(spark, base)
+    contexts = (pairs.select(F.col("a1").alias("w1"), F.col("a2").alias("w2"))
+                .unionByName(pairs.select(F.col("b1").alias("w1"), F.col("b2").alias("w2")))
+                .where(F.col("w1").isNotNull() & F.col("w2").isNotNull()))
+    return G.beam_phrase_completion(_kb(spark, base), contexts, 3)

@@ -508,3 +508,17 @@ FROM kept a FULL OUTER JOIN m_kept b ON a.w1 = b.w1 AND a.w2 = b.w2 AND a.w3 = b
 RANKED_KNOWLEDGE_BASE_SQL = f"""{pipeline()},
 {_ranked()}
 SELECT w1, w2, w3, {_r('prob')}, rank FROM ranked"""
+
+BEAM_PHRASE_COMPLETION_SQL = f"""{pipeline()},
+src AS (SELECT DISTINCT w1 AS a, w2 AS b FROM (
+          SELECT a1 AS w1, a2 AS w2 FROM context_pairs UNION ALL SELECT b1, b2 FROM context_pairs)
+        WHERE w1 IS NOT NULL AND w2 IS NOT NULL),
+paths AS (SELECT src.a, src.b, k1.w3 AS x, k2.w3 AS y, k3.w3 AS z,
+                 k1.prob * k2.prob * k3.prob AS score
+          FROM src JOIN kept k1 ON k1.w1 = src.a AND k1.w2 = src.b
+                   JOIN kept k2 ON k2.w1 = src.b AND k2.w2 = k1.w3
+                   JOIN kept k3 ON k3.w1 = k1.w3 AND k3.w2 = k2.w3)
+SELECT a AS w1, b AS w2, CAST(rank AS INTEGER) AS rank, [x, y, z] AS words,
+       round(score, 9) AS score
+FROM (SELECT *, row_number() OVER (PARTITION BY a, b ORDER BY score DESC, x, y, z) AS rank
+      FROM paths) WHERE rank <= 3"""
