@@ -72,7 +72,8 @@ def trigram_stats(trigrams: DataFrame, bigrams: DataFrame | None = None,
     ``(w2, w3)``, so the word counts are joined onto the (smaller) pair table
     first and the trigram table is shuffled for two joins instead of four.
     Every pair and word of a trigram is present in the derived tables, so the
-    inner joins lose no row. The one-row total is broadcast.
+    inner joins lose no row. ``C0`` is attached as a scalar subquery: it is
+    computed once and needs no join.
     """
     if bigrams is None:
         bigrams = bigram_counts(trigrams)
@@ -94,7 +95,7 @@ def trigram_stats(trigrams: DataFrame, bigrams: DataFrame | None = None,
         trigrams.withColumnRenamed("n", "n3")
         .join(leading, ["w1", "w2"])
         .join(trailing, ["w2", "w3"])
-        .crossJoin(F.broadcast(total.select("c0")))
+        .withColumn("c0", total.select("c0").scalar())
         .select(*TRIGRAM, "n1", "n2", "n3", "c0", "c1", "c2")
     )
 

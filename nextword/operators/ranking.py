@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schemas import CONTEXT
+from ..session import materialize
 
 
 
@@ -43,9 +44,9 @@ def sort_knowledge_base(scores: DataFrame) -> DataFrame:
 def _sorted_with_ids(df: DataFrame, order) -> DataFrame:
     """Sort globally and tag each row with its partition and in-partition index.
 
-    The sorted frame is checkpointed to the session's checkpoint directory so
-    that the tags are computed once and survive executor loss; later steps
-    read the materialised rows instead of re-running the sort.
+    The tagged rows are stored once as Parquet under the session's checkpoint
+    directory, so the tags are computed once and survive executor loss; later
+    steps read the stored rows instead of re-running the sort.
     """
     tagged = (
         df.orderBy(*order)
@@ -53,7 +54,7 @@ def _sorted_with_ids(df: DataFrame, order) -> DataFrame:
         .withColumn("_idx", F.monotonically_increasing_id()
                     - F.shiftleft(F.spark_partition_id().cast("bigint"), 33))
     )
-    return tagged.checkpoint(eager=True)
+    return materialize(tagged, "sorted")
 
 
 def _partition_offsets(tagged: DataFrame) -> DataFrame:

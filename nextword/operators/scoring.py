@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.scoring import drop_reason, in_unit_range, score, weight
+from ..functions.scoring import drop_reason, score, weight
 from ..schemas import TRIGRAM
 
 
@@ -28,7 +28,8 @@ def filter_valid_scores(scored: DataFrame) -> DataFrame:
 
     Scores are not clamped and counts are never recomputed afterwards.
     """
-    return scored.where(in_unit_range(F.col("prob"))).select(*TRIGRAM, "prob")
+    # NaN sorts above every number in Spark, so it fails "<= 1"; null fails too.
+    return scored.where(F.col("prob").between(0, 1)).select(*TRIGRAM, "prob")
 
 
 def dropped_scores(scored: DataFrame) -> DataFrame:
