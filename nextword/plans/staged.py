@@ -7,9 +7,10 @@ A build has three stages under its work folder:
 2. ``scores-<weights>``: kept scores as ``w1 w2 w3<TAB>prob`` text.
 3. the exported, ordered knowledge base at the output path.
 
-A stage counts as complete only with its ``_SUCCESS`` marker; a partly
-written stage from a stopped run is replaced, never appended to, so it can
-neither add nor drop rows.
+Each stage is versioned (see :mod:`nextword.sources.stages`): a stage counts
+as complete only with a committed version, a partly written attempt from a
+stopped run is never read, and a new run writes a fresh version instead of
+overwriting, so it can neither add nor drop rows.
 """
 
 from __future__ import annotations
@@ -26,10 +27,10 @@ from ..operators.updates import merge_line_updates
 from ..sources.stages import (
     load_stage,
     path_exists,
+    publish_knowledge_base,
     read_knowledge_base_text,
     save_stage,
     stage_complete,
-    write_knowledge_base,
 )
 from .build import corpus_stats, count_records
 
@@ -51,7 +52,7 @@ def ensure_stats_stage(spark: SparkSession, lines: DataFrame | None, work_dir: s
     if not stage_complete(spark, path):
         if lines is None:
             raise ValueError(f"no complete counting stage at {path} and no corpus given")
-        save_stage(corpus_stats(lines, token_pattern), path, replace=True)
+        save_stage(corpus_stats(lines, token_pattern), path)
     return load_stage(spark, path)
 
 
@@ -60,8 +61,7 @@ def ensure_scores_stage(spark: SparkSession, stats: DataFrame, work_dir: str,
     """The stored kept scores of a build, scored from ``stats`` when missing."""
     path = scores_stage_path(work_dir, weights)
     if not stage_complete(spark, path):
-        save_stage(filter_valid_scores(score_trigrams(stats, weights)), path, "text",
-                   replace=True)
+        save_stage(filter_valid_scores(score_trigrams(stats, weights)), path, "text")
     return load_stage(spark, path, "text")
 
 
@@ -71,19 +71,19 @@ def build_knowledge_base(spark: SparkSession, lines: DataFrame | None, out_path:
                          resume: bool = False) -> DataFrame:
     """Whole build: corpus lines to the ordered knowledge-base text at ``out_path``.
 
-    Keeps the counts and scores as stages under ``work_dir``. A fresh build
-    fails when ``out_path`` exists. With ``resume=True`` complete stages are
-    reused (the corpus is not rescanned once counts are stored), partial ones
-    are replaced, and a complete export is kept as it is, so the final text
-    is written once. Returns the exported rows read back.
+    Keeps the counts and scores as stages under ``work_dir`` and the export
+    as a version of ``out_path``. A fresh build fails when ``out_path``
+    exists. With ``resume=True`` complete stages are reused (the corpus is not
+    rescanned once counts are stored), partial ones are superseded, and a
+    complete export is kept as it is, so the final text is written once.
+    Returns the exported rows read back.
     """
-    if path_exists(spark, out_path):
-        if not resume:
-            raise FileExistsError(f"output path already exists: {out_path}")
+    if path_exists(spark, out_path) and not resume:
+        raise FileExistsError(f"output path already exists: {out_path}")
     stats = ensure_stats_stage(spark, lines, work_dir, token_pattern)
     scores = ensure_scores_stage(spark, stats, work_dir, weights)
     if not stage_complete(spark, out_path):
-        write_knowledge_base(scores, out_path, single_file=single_file, replace=resume)
+        publish_knowledge_base(scores, out_path, single_file=single_file)
     return read_knowledge_base_text(spark, out_path).select(*KB_COLUMNS)
 
 
@@ -136,13 +136,18 @@ def store_merged_corpus(spark: SparkSession, lines: DataFrame, updates: DataFram
 def refresh_knowledge_base(spark: SparkSession, lines: DataFrame, updates: DataFrame,
                            merged_path: str, out_path: str, work_dir: str,
                            weights: str = "compat") -> DataFrame:
-    """Rebuild after re-deliveries: merge first, then replace the exported knowledge base."""
+    """Rebuild after re-deliveries: merge first, then replace the exported knowledge base.
+
+    New versions of the stages and of the export at ``out_path`` supersede
+    the earlier ones; readers of ``out_path`` see the refreshed rows.
+    """
     merged = store_merged_corpus(spark, lines, updates, merged_path)
-    stats = corpus_stats(merged.select("row_id", "value"))
-    save_stage(stats, stats_stage_path(work_dir), replace=True)
-    scores = ensure_scores_stage(spark, load_stage(spark, stats_stage_path(work_dir)),
-                                 work_dir, weights)
-    write_knowledge_base(scores, out_path, replace=True)
+    save_stage(corpus_stats(merged.select("row_id", "value")), stats_stage_path(work_dir))
+    stats = load_stage(spark, stats_stage_path(work_dir))
+    save_stage(filter_valid_scores(score_trigrams(stats, weights)),
+               scores_stage_path(work_dir, weights), "text")
+    scores = load_stage(spark, scores_stage_path(work_dir, weights), "text")
+    publish_knowledge_base(scores, out_path)
     return read_knowledge_base_text(spark, out_path).select(*KB_COLUMNS)
 
 

@@ -68,7 +68,12 @@ def test_score_stage_round_trip_is_lossless(spark, scratch):
     save_stage(df, f"{scratch}/text", "text")
     save_stage(df, f"{scratch}/parquet", "parquet")
     text = sorted(tuple(r) for r in load_stage(spark, f"{scratch}/text", "text").collect())
-    parquet = sorted(tuple(r) for r in load_stage(spark, f"{scratch}/parquet").collect())
+    # A newer version supersedes the older one without deleting it.
+    save_stage(df.limit(2), f"{scratch}/parquet", "parquet")
+    assert load_stage(spark, f"{scratch}/parquet").count() == 2
+    assert len(glob.glob(f"{scratch}/parquet/v=*")) == 2
+    save_stage(df, f"{scratch}/parquet2", "parquet")
+    parquet = sorted(tuple(r) for r in load_stage(spark, f"{scratch}/parquet2").collect())
     assert text == parquet == sorted(rows)
 
 
@@ -89,8 +94,8 @@ def test_resume_reuses_counts_and_replaces_partial_output(spark, scratch):
     save_stage(corpus_stats(lines), stats_stage_path(work))
     partial = spark.createDataFrame([("x", "y", "z", 0.5)],
                                     "w1 string, w2 string, w3 string, prob double")
-    save_stage(partial, scores_stage_path(work), "text")
-    os.remove(os.path.join(scores_stage_path(work), "_SUCCESS"))
+    attempt = save_stage(partial, scores_stage_path(work), "text")
+    os.remove(os.path.join(attempt, "_SUCCESS"))
     resumed = build_knowledge_base(spark, None, out, work, resume=True)
     assert sorted(tuple(r) for r in resumed.collect()) == expected
     with pytest.raises(FileExistsError):
