@@ -28,7 +28,7 @@ from ..sources.tables import (
     read_line_updates,
     read_requests,
 )
-from ..session import work_path
+from ..session import materialize, work_path
 from ..sources import stages as ST
 from . import build as B
 from . import evaluation as E
@@ -243,7 +243,7 @@ def compare_weight_modes(spark: SparkSession, base: str) -> DataFrame:
 
 def top1_agreement_between_modes(spark: SparkSession, base: str) -> DataFrame:
     """Whether both weight modes agree on each context's best next word."""
-    stats = _counts(spark, base).stats
+    stats = materialize(_counts(spark, base).stats, "stats")
     return Rep.top1_agreement(S.filter_valid_scores(S.score_trigrams(stats, "compat")),
                               S.filter_valid_scores(S.score_trigrams(stats, "published")))
 
@@ -343,7 +343,8 @@ def year_split_evaluation(spark: SparkSession, base: str) -> DataFrame:
 
 def weight_mode_hit_rates(spark: SparkSession, base: str) -> DataFrame:
     """Coded against published weights on logged requests."""
-    return E.weight_mode_hit_rates(_counts(spark, base).stats, _requests(spark, base))
+    stats = materialize(_counts(spark, base).stats, "stats")
+    return E.weight_mode_hit_rates(stats, _requests(spark, base))
 
 
 # ---------------------------------------------------------------- updates

@@ -27,12 +27,12 @@ CASES = [
     ("a  b c\t1990\t3", False, None),
     ("a b .\t1990\t3", False, None),
     ("a b ALL\t1990\t3", False, None),
-    ("aָ b c\t1990\t3", False, None),
+    ("a\u05b8 b c\t1990\t3", False, None),
     ("a b c\t990\t3", False, None),
     ("a b c\t1990\t-3", False, None),
     ("a b c\t1990\t3\n", False, None),
     ("a b c\t1990\t3\r", False, None),
-    ("a b c\t1990\t3\t1 ", False, None),
+    ("a b c\t1990\t3\t1\u2028", False, None),
     ("", False, None),
     (None, False, None),
 ]
