@@ -100,3 +100,16 @@ def test_resume_reuses_counts_and_replaces_partial_output(spark, scratch):
     assert sorted(tuple(r) for r in resumed.collect()) == expected
     with pytest.raises(FileExistsError):
         build_knowledge_base(spark, lines, out, f"{scratch}/other")
+
+
+def test_exported_table_lookup_pushes_context_filter(spark, scratch):
+    from nextword.plans.staged import export_knowledge_base_table, lookup_context
+
+    kb = knowledge_base(_f1(spark))
+    table = export_knowledge_base_table(spark, kb, f"{scratch}/table")
+    assert table.count() == kb.count()
+    found = lookup_context(spark, f"{scratch}/table", heb("a"), heb("b"))
+    assert [(r.w3, r.rank) for r in found.collect()] == \
+        [(heb("f"), 1), (heb("g"), 2), (heb("a"), 3)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(w1), IsNotNull(w2), EqualTo(w1," in plan
