@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import CONTEXT
+from ..session import materialize
 from .ranking import top_k_next_words
 
 DEFAULT_K = 5
@@ -165,8 +166,9 @@ def compare_contexts(kb: DataFrame, pairs: DataFrame) -> DataFrame:
     For each distinct ``(a1, a2, b1, b2)``: one row per ``w3`` continuing
     either context, with ``prob_a``, ``prob_b`` (null where absent),
     ``shared`` and ``diff = prob_a - prob_b`` when shared. A null word
-    matches nothing.
+    matches nothing. The knowledge base is stored once, as both sides read it.
     """
+    kb = materialize(kb.select("w1", "w2", "w3", "prob"), "compared-kb")
     distinct_pairs = pairs.select(*PAIR).distinct()
     side_a = (distinct_pairs.join(kb, (F.col("a1") == F.col("w1")) & (F.col("a2") == F.col("w2")))
               .select(*PAIR, "w3", F.col("prob").alias("prob_a")))
