@@ -37,6 +37,7 @@ def reference_reason(value):
 
 
 # Pieces a generated line is made of: Hebrew words, odd characters and separators.
+# The lines are made up for the test and mostly malformed on purpose.
 PIECES = st.sampled_from([
     "א", "בג", "ת", "ם", "a", "ALL", ".", "5", " ", "  ", "\t", "1990", "990", "12",
     "12x", "12 34", "-3", "0", "\n", "\r", "\u2028", "\u05b8", "\u200f", "3000000000",

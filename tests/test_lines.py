@@ -12,6 +12,7 @@ from nextword.operators.parse import (
     rejected_lines_by_reason,
 )
 
+# Lines made up for the test, many deliberately malformed:
 # (line in fixture letters, passes the layout check, occurrences after parsing or None)
 CASES = [
     ("a b c\t1990\t3\t2\t1", True, 3),

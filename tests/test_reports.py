@@ -57,6 +57,7 @@ def test_deleted_interpolation_sums_to_one(f1):
 def test_top_words_and_duplicates(spark, f1):
     words = [(r.rank, r.w, r.n) for r in top_words(count_corpus(f1).unigrams, 3).collect()]
     assert words == [(1, heb("e"), 107), (2, heb("f"), 101), (3, heb("g"), 101)]
+    # Made-up lines: a malformed one and a valid one, each twice.
     dup = lines_df(spark, ["x", "x", heb("a b c\t1990\t1"), heb("a b c\t1990\t1"), None, None])
     got = {r.value: (r.copies, r.first_row_id, r.accepted) for r in
            duplicate_lines_report(dup).collect()}
