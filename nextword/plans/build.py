@@ -20,6 +20,8 @@ from ..operators.counts import (
     unigram_counts,
 )
 from ..operators.parse import parse_ngram_records
+from ..operators.ranking import sort_knowledge_base
+from ..operators.reports import build_funnel_stats
 from ..session import materialize
 from ..operators.scoring import filter_valid_scores, score_trigrams
 
@@ -83,3 +85,21 @@ def knowledge_base(lines: DataFrame, weights: str = "compat",
 def knowledge_base_from_records(records: DataFrame, weights: str = "compat") -> DataFrame:
     """Kept scores of already parsed records, unordered."""
     return filter_valid_scores(score_trigrams(count_records(records).stats, weights))
+
+
+def ordered_knowledge_base(lines: DataFrame, token_pattern: str = HEBREW_TOKEN,
+                           weights: str = "compat") -> DataFrame:
+    """The whole build as one lazy frame: raw lines to the ordered knowledge base.
+
+    Order: ``w1``, ``w2`` ascending, ``prob`` descending, ``w3`` ascending
+    (a range-partitioned global sort). Use
+    :func:`nextword.plans.staged.build_knowledge_base` to keep stages and
+    export text.
+    """
+    return sort_knowledge_base(knowledge_base(lines, weights, token_pattern))
+
+
+def build_funnel(lines: DataFrame, token_pattern: str = HEBREW_TOKEN,
+                 weights: str = "compat") -> DataFrame:
+    """Row funnel of a build over ``lines`` (see ``build_funnel_stats``)."""
+    return build_funnel_stats(lines, score_corpus(lines, weights, token_pattern), token_pattern)

@@ -196,8 +196,7 @@ def compare_contexts_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def build_funnel_stats(spark: SparkSession, base: str) -> DataFrame:
     """Row funnel of one build."""
-    lines = _lines(spark, base)
-    return Rep.build_funnel_stats(lines, B.score_corpus(lines))
+    return B.build_funnel(_lines(spark, base))
 
 
 def score_histogram(spark: SparkSession, base: str) -> DataFrame:

@@ -63,3 +63,14 @@ def test_f1_top1(spark):
     assert top == {heb("abf"), heb("bcd"), heb("ddd")}
     order = [r.w1 + r.w2 + r.w3 for r in positions(kb).orderBy("pos").collect()]
     assert order == [heb(t) for t in F1_KB_ORDER]
+
+
+def test_ordered_knowledge_base_with_wider_tokens(spark):
+    from nextword.plans.build import ordered_knowledge_base
+
+    # Made-up Latin corpus: the default Hebrew token rule rejects it all.
+    lines = lines_df(spark, [v.translate(str.maketrans({heb(c): c for c in "abcdefgh"}))
+                             for v in [heb(x) for x in F1_LINES]])
+    assert ordered_knowledge_base(lines).count() == 0
+    rows = [r.w1 + r.w2 + r.w3 for r in ordered_knowledge_base(lines, r"\p{L}+").collect()]
+    assert rows == F1_KB_ORDER
