@@ -6,10 +6,10 @@ With k2 = k(N2) and k3 = k(N3):
 
 Two weight functions are supported:
 
-* ``compat``: ``ln(N+1) + 1/(ln(N+1) + 2)``. This is the weight the original
-  batch job computes. It exceeds 1 for every positive count, so the bigram
-  term turns negative and many scores leave [0, 1]. It is the default, so
-  that results match existing knowledge bases.
+* ``compat``: ``ln(N+1) + 1/(ln(N+1) + 2)``, the weight existing knowledge bases
+  were scored with. It exceeds 1 for every positive count, so the bigram term
+  turns negative and many scores leave [0, 1]. It is the default, so that
+  rebuilt knowledge bases match existing ones.
 * ``published``: ``(ln(N+1) + 1)/(ln(N+1) + 2)``, the weight of Thede and
   Harper's second-order HMM (ACL 1999). It lies in [0.5, 1) and is the
   better choice for real prediction.

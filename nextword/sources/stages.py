@@ -3,7 +3,8 @@
 * Parquet stages hold any relation (counts, scores, the gram index).
 * The score stage as text holds lines ``w1 w2 w3<TAB>prob``.
 * The exported knowledge base holds lines ``w1 w2 w3 prob<TAB>``: the tab is
-  the separator before an empty value in the original key/value text layout.
+  the separator before an empty value in a key/value text layout, kept so that
+  existing readers of exported knowledge bases keep working.
 
 Scores print as Java doubles (``0.25``, ``1.0``, ``5.0E-4``), which parse back
 to the same double. A write is complete when its ``_SUCCESS`` marker exists:
