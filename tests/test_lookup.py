@@ -83,3 +83,40 @@ def test_compare_contexts(spark, kb):
     hh = summary[heb("hhha")]
     assert (hh.kept_a, hh.kept_b, hh.shared, hh.overlap, hh.abs_diff_sum) == (0, 0, 0, None, 0.0)
     assert summary[heb("bcdd")].overlap == pytest.approx(1.0)
+
+
+def test_compare_summary_matches_python(spark):
+    import random
+
+    rng = random.Random(8)
+    words = ["a", "b", "c", None]
+    kb_rows, seen = [], set()
+    for _ in range(60):
+        t = tuple(rng.choice("abc") for _ in range(3))
+        if t not in seen:
+            seen.add(t)
+            kb_rows.append((*t, rng.choice([0.1, 0.5, rng.random()])))
+    kb = spark.createDataFrame(kb_rows, "w1 string, w2 string, w3 string, prob double")
+    pairs = [(i, *(rng.choice(words) for _ in range(4))) for i in range(30)]
+    pairs += [pairs[0], (99, "a", "b", "a", "b")]
+    pdf = spark.createDataFrame(pairs, "pair_id long, a1 string, a2 string, b1 string, b2 string")
+    got = {(r.a1, r.a2, r.b1, r.b2): (r.kept_a, r.kept_b, r.shared, r.overlap, r.abs_diff_sum)
+           for r in compare_contexts_summary(kb, pdf).collect()}
+    cont = {}
+    for w1, w2, w3, p in kb_rows:
+        cont.setdefault((w1, w2), {})[w3] = p
+    expected = {}
+    for _, a1, a2, b1, b2 in pairs:
+        ca = cont.get((a1, a2), {}) if None not in (a1, a2) else {}
+        cb = cont.get((b1, b2), {}) if None not in (b1, b2) else {}
+        both = set(ca) & set(cb)
+        union = len(ca) + len(cb) - len(both)
+        expected[(a1, a2, b1, b2)] = (len(ca), len(cb), len(both),
+                                      len(both) / union if union else None,
+                                      sum(abs(ca[w] - cb[w]) for w in both))
+    assert set(got) == set(expected)
+    for key, (ka, kb_, sh, ov, ad) in expected.items():
+        g = got[key]
+        assert g[:3] == (ka, kb_, sh)
+        assert (g[3] is None and ov is None) or g[3] == pytest.approx(ov)
+        assert g[4] == pytest.approx(ad)
