@@ -113,3 +113,13 @@ def test_exported_table_lookup_pushes_context_filter(spark, scratch):
         [(heb("f"), 1), (heb("g"), 2), (heb("a"), 3)]
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(w1), IsNotNull(w2), EqualTo(w1," in plan
+
+
+def test_sequencefile_reader_mixed_key_widths(spark, scratch):
+    sc = spark.sparkContext
+    small = [(i, f"line {i}") for i in range(5)]
+    large = [(2 ** 40 + i, f"far {i}\tx") for i in range(3)]
+    sc.parallelize(small, 2).saveAsSequenceFile(f"{scratch}/seq/int-keys")
+    sc.parallelize(large, 2).saveAsSequenceFile(f"{scratch}/seq/long-keys")
+    got = sorted((r.row_id, r.value) for r in read_ngram_sequencefile(spark, f"{scratch}/seq").collect())
+    assert got == sorted(small + large)
