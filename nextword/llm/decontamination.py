@@ -1,8 +1,9 @@
 """Find and remove benchmark passages in training documents, in DataFrame functions only.
 
-The benchmark's windows of consecutive words are hashed into a small table. A
-scan hashes the windows of every document and looks them up there; what it
-finds is verified word by word on the documents concerned.
+All short runs of words in the benchmark's windows are hashed into a small
+table. A scan hashes runs of the same length in every document, but just so
+often that each window holds one, and looks them up there; the windows around
+what it finds are then verified word by word.
 """
 
 from __future__ import annotations
@@ -39,22 +40,35 @@ def _phrase(w: Column, at: Column, length: Column | int) -> Column:
 
 
 def benchmark_windows(benchmark: DataFrame, width: int, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
-    """``item, length, phrase, hash`` of every window; an item of fewer words is one window."""
+    """``item, length, phrase`` of every window; an item of fewer words is one window."""
     items = benchmark.select(F.col(id_col).cast("string").alias("item"), words(F.col(text_col)).alias("w"))
     items = items.where(F.size("w") > 0).withColumn("length", F.least(F.size("w"), F.lit(width)))
     at = items.withColumn("at", F.explode(F.sequence(F.lit(1), F.size("w") - F.col("length") + 1)))
-    return at.select("item", "length", _phrase(F.col("w"), F.col("at"), F.col("length")).alias("phrase"),
-                     F.xxhash64(F.slice("w", F.col("at"), F.col("length"))).alias("hash")).distinct()
+    return at.select("item", "length", _phrase(F.col("w"), F.col("at"), F.col("length")).alias("phrase")).distinct()
 
 
-def _scan(rows: DataFrame, windows: DataFrame, length: int) -> DataFrame:
-    """``key, at, length`` of the document windows of one length whose hash the benchmark has."""
-    hashes = _with(words(F.col("text")), lambda w: F.when(
-        F.size(w) >= length, F.transform(F.sequence(F.lit(1), F.size(w) - length + 1),
-                                         lambda i: F.xxhash64(F.slice(w, i, F.lit(length))))))
-    wanted = windows.where(F.col("length") == length).select("hash").distinct()
-    at = rows.select("key", F.posexplode(hashes).alias("at", "hash"))
-    return at.join(wanted, "hash").select("key", (F.col("at") + 1).alias("at"), F.lit(length).alias("length"))
+def _run(length: int) -> tuple[int, int]:
+    """Words in a run, and words from one run's start to the next, so that each window of ``length`` holds a run."""
+    run = (length + 1) // 2
+    return run, length - run + 1
+
+
+def _run_hashes(w: Column, length: int, step: int) -> Column:
+    run, _ = _run(length)
+    return F.when(F.size(w) >= length, F.transform(F.sequence(F.lit(1), F.size(w) - run + 1, F.lit(step)),
+                                                   lambda i: F.xxhash64(F.slice(w, i, F.lit(run)))))
+
+
+def _candidates(scanned: DataFrame, windows: DataFrame, length: int, broadcast: bool) -> DataFrame:
+    """``key, at, length`` of the document windows around runs that the benchmark has."""
+    run, step = _run(length)
+    wanted = (windows.where(F.col("length") == length)
+              .select(F.explode(_run_hashes(F.split("phrase", " "), length, 1)).alias("hash")).distinct())
+    runs = scanned.select("key", "n_words", F.posexplode(f"runs_{length}").alias("k", "hash"))
+    found = runs.join(F.broadcast(wanted) if broadcast else wanted, "hash")
+    start = F.col("k") * step + 1
+    around = F.sequence(F.greatest(start + run - length, F.lit(1)), F.least(start, F.col("n_words") - length + 1))
+    return found.select("key", F.explode(around).alias("at"), F.lit(length).alias("length")).distinct()
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10, id_col: str = "doc_id",
@@ -73,24 +87,26 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10, i
     windows = materialize(benchmark_windows(benchmark, width), "windows")
     lengths = [r.length for r in windows.groupBy("length").count().collect()]
     small = windows.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS
-    table = F.broadcast(windows) if small else windows
+    scan = _with(words(F.col("text")), lambda w: F.struct(
+        F.size(w).alias("n_words"), *(_run_hashes(w, n, _run(n)[1]).alias(f"runs_{n}") for n in lengths)))
+    scanned = materialize(rows.select("key", "id", scan.alias("s")).select("key", "id", "s.*"), "scanned")
 
     found = rows.sparkSession.createDataFrame([], "key long, at int, length int")
     for length in lengths:
-        found = found.unionByName(_scan(rows, table, length))
+        found = found.unionByName(_candidates(scanned, windows, length, small))
     found = materialize(found, "found")
     by_key = found.groupBy("key").agg(F.collect_set(F.struct("at", "length")).alias("spans"))
     there = likely_in(rows.select("key", "text"), found.select("key"), "key").dropDuplicates(["key"]).join(by_key, "key")
-    phrases = there.select("key", words(F.col("text")).alias("w"), "spans").select("key", F.explode(F.transform(
-        "spans", lambda s: F.struct(s.at.alias("at"), s.length.alias("length"),
-                                    _phrase(F.col("w"), s.at, s.length).alias("phrase")))).alias("s")).select("key", "s.*")
-    real = phrases.join(table, ["length", "phrase"])
+    phrases = there.select("key", F.explode(_with(words(F.col("text")), lambda w: F.transform("spans", lambda s: F.struct(
+        s.at.alias("at"), s.length.alias("length"), _phrase(w, s.at, s.length).alias("phrase"))))).alias("s")
+    ).select("key", "s.*")
+    real = phrases.join(F.broadcast(windows) if small else windows, ["length", "phrase"])
     spots = real.groupBy("key").agg(
         F.sort_array(F.collect_set("item")).alias("items"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set(
             F.sequence(F.col("at") - 1, F.col("at") + F.col("length") - 2))))).alias("hits"))
-    sizes = rows.select("key", "id", F.size(words(F.col("text"))).cast("long").alias("n_words"))
-    return sizes.join(materialize(spots, "hits"), "key", "left").select(
+    return scanned.select("key", "id", F.col("n_words").cast("long").alias("n_words")).join(
+        materialize(spots, "hits"), "key", "left").select(
         F.col("id").alias(id_col), "n_words", F.coalesce(F.size("hits"), F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
         F.coalesce("hits", F.array().cast("array<int>")).alias("hits"), "key")

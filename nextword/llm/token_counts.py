@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,29 +28,38 @@ def single_blanks(text: Column) -> Column:
     return F.regexp_replace(text, r"[ \t\n\x0B\f\r]+", " ")
 
 
-class PieceCounts(dict):
-    """Token counts of texts without ASCII white space, encoded on first use."""
+class PieceCounts:
+    """Token counts of texts; those of pieces between ASCII white space are remembered."""
 
     def __init__(self, tokenizer: str) -> None:
         from tokenizers import Tokenizer
 
-        super().__init__()
+        self.known: dict[bytes, int] = {}
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
 
-    def __missing__(self, piece: bytes) -> int:
-        n = self[piece] = self.whole(piece.decode())
-        return n
-
     def whole(self, text: str) -> int:
-        return len(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        return len(self.tokenizer.encode(text, add_special_tokens=False))
+
+    def learn(self, pieces: list[bytes]) -> None:
+        """Encode pieces many at a time; a token belongs to the piece in which it starts."""
+        for i in range(0, len(pieces), 2000):
+            part = [p.decode() for p in pieces[i:i + 2000]]
+            starts = np.cumsum([0] + [len(p) + 1 for p in part[:-1]])
+            offsets = self.tokenizer.encode(" ".join(part), add_special_tokens=False).offsets
+            owners = np.searchsorted(starts, [a for a, _ in offsets], "right") - 1
+            self.known.update(zip(pieces[i:i + 2000], np.bincount(owners, minlength=len(part)).tolist()))
 
     def pieces(self, text: str) -> int:
         """The count of a text as the sum over its pieces between white space."""
-        if len(self) > _REMEMBERED:
-            self.clear()
-        return sum(map(self.__getitem__, text.encode().split()))
+        pieces = text.encode().split()
+        if len(self.known) > _REMEMBERED:
+            self.known.clear()
+        new = set(pieces).difference(self.known)
+        if new:
+            self.learn(list(new))
+        return sum(map(self.known.__getitem__, pieces))
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str, id_col: str = "doc_id",
