@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from .prefilter import likely_in
+from .prefilter import likely_in, without
 
 #: Up to so many benchmark windows (about 50 MB) are broadcast; more are joined by a shuffle.
 BROADCAST_WINDOWS = 1_000_000
@@ -123,7 +123,7 @@ def without_contamination(docs: DataFrame, found: DataFrame, spans_only: bool =
     bad = materialize(found.where("n_hit > 0").select(F.col("key").alias("_key"), F.col("hits").alias("_hits"))
                       .dropDuplicates(["_key"]), "contaminated")
     if not spans_only:
-        return keyed.join(bad, "_key", "left_anti").drop("_key")
+        return without(keyed, bad, "_key").drop("_key")
     pieces = F.regexp_extract_all(F.col(text_col), F.lit(f"({_PIECE})"), F.lit(1))
     kept = F.array_join(F.filter(pieces, lambda p, i: ~F.array_contains("_hits", i)), "")
     tail = F.regexp_extract(F.col(text_col), r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*\z", 0)

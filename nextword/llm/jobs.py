@@ -16,10 +16,14 @@ from ..session import materialize, work_path
 from ..sources.tables import read_table
 from .decontamination import find_contamination
 from .line_templates import drop_recurring_lines
+from .mixing import fit_domains, mix_to_targets
 from .near_duplicates import near_duplicates
+from .neighbours import nearest_neighbours
 from .prefilter import likely_in
+from .quality import fit_quality, score_quality
 from .token_counts import count_tokens
 from .toxicity import fit_toxicity, score_toxicity
+from .warc import HEADERS_ONLY, register_warc
 
 
 def fold(key: Column, folds: int) -> Column:
@@ -74,3 +78,73 @@ def document_contamination(spark: SparkSession, base: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Quality of every document, learnt from two of three folds of the labelled ones."""
+    docs = read_table(spark, base, "documents")
+    labels = read_table(spark, base, "labels").where(fold(F.col("doc_id"), 3) != 1)
+    scores = score_quality(docs, fit_quality(labelled_texts(docs, labels, "quality")))
+    return scores.select("doc_id", (fold(F.col("doc_id"), 3) == 1).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth embedding, among all embeddings."""
+    vectors = read_table(spark, base, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def flattened_shares(docs: DataFrame, domain_col: str, power: float = 0.5) -> dict[str, float]:
+    """Target shares between the domains' own and equal ones: their characters to a power below 1."""
+    sizes = (docs.where(F.col(domain_col).isNotNull()).groupBy(domain_col)
+             .agg(F.sum(F.coalesce(F.length("text"), F.lit(0)).cast("double")).alias("n")).collect())
+    weights = {r[domain_col]: max(r.n, 1.0) ** power for r in sizes}
+    return {d: w / sum(weights.values()) for d, w in sorted(weights.items())}
+
+
+def mix_sources(docs: DataFrame) -> DataFrame:
+    """A sampling rate for every document that flattens the shares of the sources."""
+    targets = flattened_shares(docs, "source")
+    labelled = docs.select("text", F.col("source").alias("domain"))
+    return mix_to_targets(docs, targets, fit_domains(labelled, list(targets)))
+
+
+def document_rates(spark: SparkSession, base: str) -> DataFrame:
+    """Sampling rates of all documents for flattened source shares."""
+    return mix_sources(read_table(spark, base, "documents"))
+
+
+def with_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
+    """Archive records of ``page_id, url, html``: of equal payloads the smallest id is stored, others refer to it.
+
+    Payloads of fewer than ``min_bytes`` are always stored. Null pages are empty.
+    """
+    payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
+    sha = F.sha1(payload)
+    firsts = materialize(pages.groupBy(sha.alias("sha")).agg(F.min("page_id").alias("first")), "payloads")
+    known = pages.select("page_id", "url", payload.alias("payload"), sha.alias("sha")).join(firsts, "sha")
+    revisit = (F.length("payload") >= min_bytes) & (F.col("page_id") != F.col("first"))
+    name = lambda page: F.concat(F.lit("urn:page:"), page.cast("string"))
+    return known.select(
+        name(F.col("page_id")).alias("record_id"), F.when(revisit, "revisit").otherwise("response").alias("record_type"),
+        F.col("url").alias("target_uri"), F.when(revisit, name(F.col("first"))).alias("refers_to"),
+        base32(F.col("sha")).alias("payload_digest"), F.length("payload").cast("long").alias("payload_bytes"),
+        F.when(~revisit, F.col("payload")).alias("payload"))
+
+
+def base32(hexadecimal: Column) -> Column:
+    """Upper-case base32 of a hexadecimal string whose bits divide by 5 and 4, such as a SHA-1."""
+    groups = [F.lpad(F.conv(F.conv(F.substring(hexadecimal, i, 5), 16, 10), 10, 32), 4, "0") for i in range(1, 41, 5)]
+    return F.translate(F.concat(*groups), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+
+
+def archive_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Write every page to WARC archives, read them back, and return what each record says."""
+    register_warc(spark)
+    folder = work_path(spark, "archives")
+    with_revisits(read_table(spark, base, "pages")).write.format("warc").mode("append").save(folder)
+    page = lambda name: F.substring(name, 10, 20).cast("long")
+    return spark.read.format("warc").schema(HEADERS_ONLY).load(folder).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        page("refers_to").alias("refers_to"), "target_uri")

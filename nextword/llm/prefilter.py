@@ -21,7 +21,19 @@ def likely_in(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     With very many keys most bits are set and the filter lets all rows pass,
     so a join must always follow. Null keys never pass.
     """
+    return _flagged(rows, keys, key).where("_maybe").drop("_maybe")
+
+
+def without(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` isn't in ``keys``; only rows that may be in it are shuffled. Null keys stay."""
+    rows = _flagged(rows, keys, key)
+    found = rows.where("_maybe").join(keys.select(key), key, "left_anti")
+    return rows.where("not _maybe").unionByName(found).drop("_maybe")
+
+
+def _flagged(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     word, bit = _slot(F.col(key))
     bits = keys.where(F.col(key).isNotNull()).groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    return (rows.where(F.col(key).isNotNull()).withColumn("_word", word)
-            .join(F.broadcast(bits), "_word").where(F.col("_bits").bitwiseAND(bit) != 0).drop("_word", "_bits"))
+    maybe = F.col(key).isNotNull() & F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))
+    return (rows.withColumn("_word", word).join(F.broadcast(bits), "_word", "left")
+            .withColumn("_maybe", maybe).drop("_word", "_bits"))
