@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
+from .shipping import ship_package
 from .words import LOWER, NOT_BLANK, hash_spans, mix, text_bytes, word_spans
 
 LEADING = 3
@@ -86,6 +87,7 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 3, id_col: str = "doc_
     document's lines don't recur just because it was copied. All rows
     and columns stay; texts may become empty. Null texts stay null.
     """
+    ship_package(docs.sparkSession)
     rows = docs.withColumn("_key", F.xxhash64(F.col(text_col), F.length(text_col)))
     kind = docs.schema[id_col].dataType.simpleString()
     listed = rows.select("_key", F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
+from .shipping import ship_package
 from .words import ALPHANUMERIC, word_hashes
 
 BUCKETS = 1 << 12
@@ -108,6 +109,7 @@ def mix_to_targets(docs: DataFrame, targets: dict[str, float], model: DomainMode
     rows = docs.select(F.col(id_col).alias("id"), F.col(domain_col).cast("string").alias("domain"),
                        F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
+    ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def belong(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -23,11 +23,15 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 from .components import connected_components
+from .prefilter import likely_in
+from .shipping import ship_package
 from .words import mix, word_hashes
 
 COORDINATES = 64
 #: A pair of similarity 0.8 has fewer equal coordinates with probability 1e-7.
 MATCHES = 32
+#: Size of the filter for coordinate values that occur more than once, 2 MB.
+FILTER_BITS = 1 << 24
 _BLOCK = 256
 
 _seeds = mix(np.arange(1, 2 * COORDINATES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -91,26 +95,55 @@ def _sets(rows: DataFrame, width: int, full: bool) -> DataFrame:
         _describe(width, full), f"id {kind}, n long, set binary, hashes array<long>")
 
 
+def _shared_bits(shared: DataFrame) -> np.ndarray:
+    """A table of ``FILTER_BITS`` bits, set for the coordinate values that several sets have."""
+    slot = F.pmod("value", F.lit(FILTER_BITS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
+    found = shared.groupBy(F.floor(slot / 64).cast("int").alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    bits[found["word"].to_numpy()] = found["bits"].to_numpy()
+    return bits.view(np.uint64)
+
+
 def _posted(classes: DataFrame) -> DataFrame:
     """Each set with the rare coordinate values under which it is posted."""
-    values = classes.select("set", F.explode("hashes").alias("value"))
+    values = classes.select(F.explode("hashes").alias("value"))
     shared = materialize(values.groupBy("value").agg(F.count("*").alias("n")).where("n > 1"), "shared-values")
-    ranked = (values.join(shared, "value").groupBy("set")
-              .agg(F.sort_array(F.collect_list(F.struct("n", "value"))).alias("common"))
+    table = classes.sparkSession.sparkContext.broadcast(_shared_bits(shared))
+
+    def likely_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The likely shared values of the sets that have enough of them."""
+        for batch in batches:
+            own = batch.column(1).flatten().to_numpy().view(np.uint64).reshape(-1, COORDINATES)
+            slot = own % np.uint64(FILTER_BITS)
+            common = (table.value[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63))) & np.uint64(1) > 0
+            row, column = np.nonzero(common & (common.sum(axis=1) >= MATCHES)[:, None])
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), pa.array(own[row, column].view(np.int64))],
+                                             ["set", "value"])
+
+    ranked = (classes.select("set", "hashes").mapInArrow(likely_shared, "set binary, value long").join(shared, "value")
+              .groupBy("set").agg(F.sort_array(F.collect_list(F.struct("n", "value"))).alias("common"))
               .where(F.size("common") >= MATCHES))
     return ranked.select("set", F.explode(F.slice("common", F.lit(1), F.size("common") - MATCHES + 1)).alias("p")
                          ).select("set", "p.value")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` with enough equal coordinates whose full sets reach the similarity."""
-    left, right = (sets.select(F.col("set").alias(x), F.col("signature").alias(f"s{x}"),
-                               F.col("hashes").alias(f"h{x}")) for x in "ab")
-    both = (pairs.join(left, "a").join(right, "b")
-            .where(F.size(F.array_intersect("sa", "sb")) >= MATCHES)
-            .withColumn("common", F.size(F.array_intersect("ha", "hb"))))
-    return both.where(100 * F.col("common") >= percent * (F.size("ha") + F.size("hb") - F.col("common"))
-                      ).select("a", "b")
+def _matching(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` with enough equal coordinates."""
+    left, right = (signatures.select(F.col("set").alias(x), F.col("signature").alias(f"s{x}")) for x in "ab")
+    return (pairs.join(left, "a").join(right, "b").where(F.size(F.array_intersect("sa", "sb")) >= MATCHES)
+            .select("a", "b"))
+
+
+def _similar(pairs: DataFrame, rows: DataFrame, ids: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose full sets reach the similarity; ``ids`` has a row's id for each set."""
+    pairs = materialize(pairs, "pairs")
+    named = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(ids, "set")
+    sets = materialize(_sets(likely_in(rows, named, "id"), width, full=True).select("set", "hashes"), "sets")
+    left, right = (sets.select(F.col("set").alias(x), F.col("hashes").alias(f"h{x}")) for x in "ab")
+    both = pairs.join(left, "a").join(right, "b").withColumn("common", F.size(F.array_intersect("ha", "hb")))
+    near = both.where(100 * F.col("common") >= percent * (F.size("ha") + F.size("hb") - F.col("common")))
+    return materialize(near.select("a", "b"), "near")
 
 
 def _compare_blocks(table: pa.Table) -> pa.Table:
@@ -161,6 +194,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     counts towards its group but can't name it; if no row of a group has an id, the
     component is null and the row is kept. Other columns are ignored.
     """
+    ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     described = materialize(_sets(rows, width, full=False), "signatures")
     classes = materialize(described.where("n > 0").groupBy("set")
@@ -169,18 +203,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     wanted = posted.select("set").distinct().join(classes, "set").select(
         "set", "id", F.col("hashes").alias("signature"))
     wanted = materialize(wanted, "candidates")
-    texts = rows.join(wanted.select("id").distinct(), "id", "left_semi")
-    sets = (_sets(texts, width, full=True).dropDuplicates(["set"]).select("set", "hashes")
-            .join(wanted.select("set", "signature"), "set"))
-    sets = materialize(sets, "sets")
-
-    first = posted.groupBy("value").agg(F.min("set").alias("a"))
-    stars = (posted.join(materialize(first, "first"), "value").where("a <> set")
-             .select("a", F.col("set").alias("b")).distinct())
-    links = materialize(_similar(stars, sets, percent), "near")
-    found = connected_components(links)
-    rest = _across_components(posted, found, wanted.select("set", "signature"))
-    links = links.unionByName(_similar(rest, sets, percent))
+    signatures, ids = wanted.select("set", "signature"), wanted.select("set", "id")
+
+    first = materialize(posted.groupBy("value").agg(F.min("set").alias("a")), "first")
+    stars = posted.join(first, "value").where("a <> set").select("a", F.col("set").alias("b")).distinct()
+    links = _similar(_matching(stars, signatures), rows, ids, width, percent)
+    rest = _across_components(posted, connected_components(links), signatures)
+    links = links.unionByName(_similar(rest, rows, ids, width, percent))
     groups = materialize(connected_components(links), "components")
 
     ids = classes.select("set", "id").join(groups.withColumnRenamed("node", "set"), "set", "left").select(

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
+from .shipping import ship_package
 
 #: Vectors, and queries, that one task compares at a time.
 BLOCK = 4096
@@ -159,6 +160,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, id_co
     vector is zero or holds null or non-finite components, or has another
     length than most, take no part.
     """
+    ship_package(vectors.sparkSession)
+
     def usable(df: DataFrame) -> DataFrame:
         v = F.col("v")
         return (df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"))

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .shipping import ship_package
 from .words import text_bytes
 
 PASSAGE = 512
@@ -153,6 +154,7 @@ def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
     classifier's bias. Repeated rows and null ids are scored like any other.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 from .prefilter import likely_in
+from .shipping import ship_package
 
 CACHE = "content string, tokenizer string, n_tokens long"
 _REMEMBERED = 1 << 20
@@ -74,6 +75,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str, id_col:
     empty; rows with null or repeated ids are counted like any other.
     """
     spark = docs.sparkSession
+    ship_package(spark)
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()
     version = hashlib.sha256(f"{drops_blanks} {definition}".encode()).hexdigest()

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .shipping import ship_package
 from .words import ALPHANUMERIC, word_hashes
 
 WORDS = 1 << 20
@@ -124,6 +125,7 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     mean log ratio to score, where each row is judged without its own words.
     Without any labelled rows every text scores 0.5.
     """
+    ship_package(labelled.sparkSession)
     rows = labelled.select("text", F.col("label").cast("int").alias("label")).where("label in (0, 1)")
     sums = (rows.mapInArrow(_count, "bucket int, ordinary long, toxic long")
             .groupBy("bucket").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).toArrow())
@@ -151,6 +153,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     models equally well. Repeated rows and null ids are scored like any other.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model.ratios)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -29,6 +29,8 @@ from pyspark.sql.datasource import (
 )
 from pyspark.sql.types import StructType
 
+from .shipping import ship_package
+
 SCHEMA = ("record_id string, record_type string, target_uri string, refers_to string, payload_digest string, "
           "payload_bytes long, payload binary")
 #: The same without payloads; a read with this schema never loads them.
@@ -214,5 +216,6 @@ class WarcWriter(DataSourceArrowWriter):
 
 def register_warc(spark: SparkSession) -> None:
     """Make the format ``warc`` known to the session, and let Spark push filters down to it."""
+    ship_package(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
