@@ -27,9 +27,9 @@ from .prefilter import likely_in
 from .shipping import ship_package
 from .words import mix, word_hashes
 
-COORDINATES = 64
-#: A pair of similarity 0.8 has fewer equal coordinates with probability 1e-7.
-MATCHES = 32
+COORDINATES = 96
+#: A pair of similarity 0.8 has fewer equal coordinates with probability 2e-6.
+MATCHES = 58
 #: Size of the filter for coordinate values that occur more than once, 2 MB.
 FILTER_BITS = 1 << 24
 _BLOCK = 256
