@@ -87,7 +87,7 @@ def unigram_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def corpus_total(spark: SparkSession, base: str) -> DataFrame:
     """The corpus total C0 as one row."""
-    return _counts(spark, base).total
+    return C.records_total(_records(spark, base))
 
 
 def gram_trigram_index(spark: SparkSession, base: str) -> DataFrame:

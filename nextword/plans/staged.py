@@ -46,10 +46,10 @@ def scores_stage_path(work_dir: str, weights: str = "compat") -> str:
 
 
 def ensure_stats_stage(spark: SparkSession, lines: DataFrame | None, work_dir: str,
-                       token_pattern: str = HEBREW_TOKEN) -> DataFrame:
-    """The stored counts of a build; counts the corpus only when not yet stored."""
+                       token_pattern: str = HEBREW_TOKEN, reuse: bool = True) -> DataFrame:
+    """The stored counts of a build; with ``reuse``, counts the corpus only when not yet stored."""
     path = stats_stage_path(work_dir)
-    if not stage_complete(spark, path):
+    if not (reuse and stage_complete(spark, path)):
         if lines is None:
             raise ValueError(f"no complete counting stage at {path} and no corpus given")
         save_stage(corpus_stats(lines, token_pattern), path)
@@ -57,10 +57,10 @@ def ensure_stats_stage(spark: SparkSession, lines: DataFrame | None, work_dir: s
 
 
 def ensure_scores_stage(spark: SparkSession, stats: DataFrame, work_dir: str,
-                        weights: str = "compat") -> DataFrame:
-    """The stored kept scores of a build, scored from ``stats`` when missing."""
+                        weights: str = "compat", reuse: bool = True) -> DataFrame:
+    """The stored kept scores of a build, scored from ``stats`` when missing or without ``reuse``."""
     path = scores_stage_path(work_dir, weights)
-    if not stage_complete(spark, path):
+    if not (reuse and stage_complete(spark, path)):
         save_stage(filter_valid_scores(score_trigrams(stats, weights)), path, "text")
     return load_stage(spark, path, "text")
 
@@ -73,15 +73,16 @@ def build_knowledge_base(spark: SparkSession, lines: DataFrame | None, out_path:
 
     Keeps the counts and scores as stages under ``work_dir`` and the export
     as a version of ``out_path``. A fresh build fails when ``out_path``
-    exists. With ``resume=True`` complete stages are reused (the corpus is not
+    exists, and never uses stages that an earlier build left in ``work_dir``.
+    With ``resume=True`` complete stages are reused (the corpus is not
     rescanned once counts are stored), partial ones are superseded, and a
     complete export is kept as it is, so the final text is written once.
     Returns the exported rows read back.
     """
     if path_exists(spark, out_path) and not resume:
         raise FileExistsError(f"output path already exists: {out_path}")
-    stats = ensure_stats_stage(spark, lines, work_dir, token_pattern)
-    scores = ensure_scores_stage(spark, stats, work_dir, weights)
+    stats = ensure_stats_stage(spark, lines, work_dir, token_pattern, reuse=resume)
+    scores = ensure_scores_stage(spark, stats, work_dir, weights, reuse=resume)
     if not stage_complete(spark, out_path):
         publish_knowledge_base(scores, out_path, single_file=single_file)
     return read_knowledge_base_text(spark, out_path).select(*KB_COLUMNS)

@@ -11,15 +11,6 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-# Letters a..h of the fixtures stand for the Hebrew letters U+05D0..U+05D7.
-HEBREW = {chr(ord("a") + i): chr(0x05D0 + i) for i in range(8)}
-
-
-def heb(text: str) -> str:
-    """Translate fixture letters a-h into Hebrew letters; other characters stay."""
-    return "".join(HEBREW.get(c, c) for c in text)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="nextword-tests-")
@@ -44,18 +35,6 @@ def scratch():
     return tempfile.mkdtemp(prefix="nextword-test-run-")
 
 
-def lines_df(spark, values, start: int = 0):
-    """Corpus lines ``row_id, value`` from a list of texts (None allowed)."""
-    from nextword.schemas import LINES
-
-    return spark.createDataFrame([(start + i, v) for i, v in enumerate(values)], LINES)
-
-
-def record_lines(rows):
-    """Corpus line texts from ``(trigram, occurrences)`` pairs in fixture letters."""
-    return [heb(f"{tri}\t1990\t{n}\t1\t1") for tri, n in rows]
-
-
 @pytest.fixture(scope="session")
 def data_dir():
     """Folder holding sf0.001, sf0.01 and sf0.1 (from TEST_DATA_DIR)."""

@@ -6,7 +6,7 @@ import glob
 import os
 
 import pytest
-from conftest import heb, lines_df
+from fixtures import heb, lines_df
 from fixtures import F1_KB_ORDER, F1_LINES
 from pyspark.sql import functions as F
 

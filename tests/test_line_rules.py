@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import lines_df
+from fixtures import lines_df
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import heb, lines_df
+from fixtures import heb, lines_df
 
 from nextword.operators.parse import (
     filter_trigram_lines,

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import heb, lines_df
+from fixtures import heb, lines_df
 from fixtures import F1_LINES
 
 from nextword.operators.lookup import (

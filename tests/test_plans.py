@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import heb, lines_df
+from fixtures import heb, lines_df
 from fixtures import F1_LINES
 
 from nextword.operators.counts import trigram_counts
@@ -30,8 +30,20 @@ def test_build_has_no_python_and_no_unpartitioned_window(spark):
 def test_scan_reads_only_the_text_column(spark, data_dir):
     lines = read_corpus_lines(spark, os.path.join(data_dir, "sf0.001"))
     plan = _plan(trigram_counts(parse_ngram_records(lines)))
-    assert "ReadSchema: struct<row_id:bigint,value:string>" in plan
+    assert "ReadSchema: struct<value:string>" in plan
     assert "BatchEvalPython" not in plan
     scan = read_corpus_lines(spark, os.path.join(data_dir, "sf0.001")).select("value")
     assert "ReadSchema: struct<value:string>" in _plan(scan.where("value IS NOT NULL")) or \
-        "ReadSchema: struct<row_id:bigint,value:string>" in _plan(scan)
+        "ReadSchema: struct<value:string>" in _plan(scan)
+
+
+def test_fresh_builds_ignore_stages_of_other_corpora(spark, scratch):
+    from nextword.plans.staged import build_knowledge_base
+
+    def built(name, words):
+        lines = lines_df(spark, [heb(f"{w}\t1990\t1\t1\t1") for w in words])
+        rows = build_knowledge_base(spark, lines, f"{scratch}/{name}", f"{scratch}/work", "published").collect()
+        return {(r.w1, r.w2, r.w3) for r in rows}
+
+    first, second = built("one", ["a b c", "a b d", "c d e"]), built("two", ["f g h", "f g a", "b a h"])
+    assert first and second and not first & second

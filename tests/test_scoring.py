@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
-from conftest import heb, lines_df
+from fixtures import heb, lines_df
 from fixtures import F1_KB_ORDER, F1_LINES, F1_SCORES
 from pyspark.sql import functions as F
 
