@@ -146,40 +146,71 @@ def _similar(pairs: DataFrame, rows: DataFrame, ids: DataFrame, width: int, perc
     return materialize(near.select("a", "b"), "near")
 
 
-def _compare_blocks(table: pa.Table) -> pa.Table:
-    """Pairs of one posting's two blocks in different components with enough equal coordinates."""
-    side = table["side"].to_numpy()
-    values = np.stack(table["signature"].to_numpy())
-    component = np.array(table["component"].to_pylist(), object)
-    names = np.array(table["set"].to_pylist(), object)
-    left, right = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
-    a, b = [], []
-    for i in left:
-        equal = (values[right] == values[i]).sum(axis=1) >= MATCHES
-        found = right[equal & (component[right] != component[i])]
-        a += [names[i]] * len(found)
-        b += list(names[found])
-    return pa.table({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
-
-
-def _across_components(posted: DataFrame, components: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Candidate pairs that the links found so far don't connect.
-
-    A long posting is cut into blocks, and two blocks at a time are compared
-    inside a task; only pairs above the match threshold leave it.
+def _join_blocks(percent: int | None):
+    """Arrow function: links that join the components of two blocks, as few as do.
+
+    Sets are linked if enough coordinates are equal (``percent`` is None; ``hashes``
+    are signatures) or if also their full sets are similar enough.
+    """
+
+    def run(table: pa.Table) -> pa.Table:
+        side = table["side"].to_numpy()
+        names, hashes = table["set"].to_pylist(), [h.astype(np.int64).view(np.uint64) for h in table["hashes"].to_numpy()]
+        values = np.stack(hashes if percent is None else [signature(h) for h in hashes])
+        label = np.unique(np.array([c.hex() for c in table["component"].to_pylist()]), return_inverse=True)[1].ravel()
+        right = np.flatnonzero(side >= 0)
+        links = []
+        for i in np.flatnonzero(side <= 0):
+            open_to = right[label[right] != label[i]]
+            for j in open_to[(values[open_to] == values[i]).sum(axis=1) >= MATCHES]:
+                if label[j] == label[i]:
+                    continue
+                if percent is not None:
+                    common = len(np.intersect1d(hashes[i], hashes[j], assume_unique=True))
+                    if 100 * common < percent * (len(hashes[i]) + len(hashes[j]) - common):
+                        continue
+                links.append((names[i], names[j]))
+                label[label == label[j]] = label[i]
+        return pa.table({x: pa.array([link[k] for link in links], pa.binary()) for k, x in enumerate("ab")})
+
+    return run
+
+
+def _joined(rows: DataFrame, hashes: DataFrame, percent: int | None = None) -> DataFrame:
+    """Links between different components among the sets of each ``value``.
+
+    ``rows`` has ``value, set, component``, ``hashes`` the hashes of each set. A long
+    list is cut into blocks, and each task compares two of them.
     """
-    rows = materialize(posted.join(components.withColumnRenamed("node", "set"), "set", "left")
-                       .select("set", "value", F.coalesce("component", "set").alias("component")), "postings")
     mixed = (rows.groupBy("value").agg(F.count("*").alias("n"), F.min("component").alias("x"),
                                        F.max("component").alias("y")).where("x <> y"))
     blocks = materialize(mixed.select("value", F.ceil(F.col("n") / _BLOCK).cast("int").alias("blocks")), "mixed")
     own = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
-    dealt = (rows.join(blocks, "value").join(signatures, "set").withColumn("own", own)
+    dealt = (rows.join(blocks, "value").join(hashes, "set").withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("value", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                     F.signum(F.col("own") - F.col("other")).cast("int").alias("side"),
-                     "set", "component", "signature"))
-    return dealt.groupBy("value", "i", "j").applyInArrow(_compare_blocks, "a binary, b binary").distinct()
+                     F.signum(F.col("own") - F.col("other")).cast("int").alias("side"), "set", "component", "hashes"))
+    return materialize(dealt.groupBy("value", "i", "j").applyInArrow(_join_blocks(percent), "a binary, b binary"), "joined")
+
+
+def _across_components(posted: DataFrame, links: DataFrame, wanted: DataFrame, texts: DataFrame, width: int,
+                       percent: int) -> DataFrame:
+    """The links that are missing between the components of ``links``.
+
+    First the sets are gathered into families: what agrees on enough coordinates,
+    directly or over others, is one. All similar sets are in one family, and
+    there the full sets of different components are compared.
+    """
+    found = materialize(connected_components(links).withColumnRenamed("node", "set"), "found")
+    component = F.coalesce("component", "set").alias("component")
+    rows = materialize(posted.join(found, "set", "left").select("value", "set", component), "postings")
+    agreeing = _joined(rows, wanted.select("set", F.col("signature").alias("hashes")))
+    families = connected_components(links.unionByName(agreeing)).select(F.col("node").alias("set"), F.col("component").alias("value"))
+    members = materialize(families.join(found, "set", "left").select("value", "set", component), "families")
+    several = members.groupBy("value").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+    ids = members.join(several, "value", "left_semi").join(wanted.select("set", "id"), "set")
+    sets = materialize(_sets(likely_in(texts, ids, "id"), width, full=True).select("set", "hashes"), "family-sets")
+    return _joined(members, sets, percent)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -208,8 +239,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     first = materialize(posted.groupBy("value").agg(F.min("set").alias("a")), "first")
     stars = posted.join(first, "value").where("a <> set").select("a", F.col("set").alias("b")).distinct()
     links = _similar(_matching(stars, signatures), rows, ids, width, percent)
-    rest = _across_components(posted, connected_components(links), signatures)
-    links = links.unionByName(_similar(rest, rows, ids, width, percent))
+    links = links.unionByName(_across_components(posted, links, wanted, rows, width, percent))
     groups = materialize(connected_components(links), "components")
 
     ids = classes.select("set", "id").join(groups.withColumnRenamed("node", "set"), "set", "left").select(
