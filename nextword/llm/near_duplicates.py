@@ -1,14 +1,15 @@
 """Near-duplicate documents by an inverted join on MinHash coordinates.
 
 Every distinct shingle set gets a signature of ``COORDINATES`` minima. A set
-is posted under each coordinate value; two sets whose similarity reaches the
-threshold agree on most coordinates, so pairs with fewer than ``MATCHES``
-equal coordinates are dropped and the others are compared on their full sets.
+is posted under the values of the first ``POSTED`` of them; two sets whose
+similarity reaches the threshold agree on most coordinates, so pairs with fewer
+than ``MATCHES`` equal coordinates are dropped and the others are compared on
+their full sets. For counting equal coordinates, 16 bits of each are enough.
 
 Values that only one set has can't match and fill a set's share of the order
-by rarity first. Two sets with ``MATCHES`` common values share one of their
-``COORDINATES - MATCHES + 1`` rarest, so only those are posted (prefix) and
-the frequent values are never merged (skip).
+by rarity first. Two sets with ``COMMON`` common posted values share one of their
+``POSTED - COMMON + 1`` rarest, so only those are posted (prefix) and the
+frequent values are never merged (skip).
 """
 
 from __future__ import annotations
@@ -28,14 +29,19 @@ from .shipping import ship_package
 from .words import mix, word_hashes
 
 COORDINATES = 96
-#: A pair of similarity 0.8 has fewer equal coordinates with probability 2e-6.
+#: A pair of similarity 0.8 has fewer equal coordinates with probability 3e-6.
 MATCHES = 58
+#: The coordinates whose values are posted, in 64 bits.
+POSTED = 40
+#: A pair of similarity 0.8 has fewer equal posted coordinates with probability 1e-6.
+COMMON = 19
 #: Size of the filter for coordinate values that occur more than once, 2 MB.
 FILTER_BITS = 1 << 24
 _BLOCK = 256
 
 _seeds = mix(np.arange(1, 2 * COORDINATES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _XOR, _FACTOR = _seeds[:COORDINATES, None], _seeds[COORDINATES:, None] | np.uint64(1)
+_SHORT_XOR, _SHORT_FACTOR = (x[POSTED:].astype(np.uint32) for x in (_XOR, _FACTOR))
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -60,13 +66,24 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield words[:0]
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """One minimum per coordinate; equal values of different coordinates don't occur."""
-    least = np.full(COORDINATES, np.iinfo(np.uint64).max)
-    for i in range(0, len(shingles), 4096):
-        part = (shingles[None, i:i + 4096] ^ _XOR) * _FACTOR
+def _minima(shingles: np.ndarray, xor: np.ndarray, factor: np.ndarray) -> np.ndarray:
+    least = np.full(len(xor), np.iinfo(shingles.dtype).max, shingles.dtype)
+    for i in range(0, len(shingles), 1024):
+        part = shingles[None, i:i + 1024] ^ xor
+        part *= factor
         np.minimum(least, part.min(axis=1), out=least)
-    return least ^ _seeds[:COORDINATES]
+    return least
+
+
+def signature(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values to post, and 16 bits of every coordinate.
+
+    Equal posted values of different coordinates don't occur. The coordinates that
+    aren't posted are minima of 32-bit hashes.
+    """
+    posted = _minima(shingles, _XOR[:POSTED], _FACTOR[:POSTED])
+    others = _minima((shingles >> np.uint64(32)).astype(np.uint32), _SHORT_XOR, _SHORT_FACTOR)
+    return posted ^ _seeds[:POSTED], mix(np.concatenate([posted, others])).astype(np.uint16)
 
 
 def _describe(width: int, full: bool):
@@ -74,17 +91,20 @@ def _describe(width: int, full: bool):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, values = [], [], []
+            sizes, digests, values, sketches = [], [], [], []
             for s in shingle_sets(batch.column(1), width):
+                posted, sketch = signature(s) if len(s) and not full else (s, None)
                 sizes.append(len(s))
                 digests.append(hashlib.blake2b(s, digest_size=16).digest() if len(s) else None)
-                values.append((s if full else signature(s)) if len(s) else s)
+                values.append(posted)
+                sketches.append(None if sketch is None else sketch.tobytes())
             ends = np.cumsum([0] + [len(v) for v in values])
             flat = np.concatenate(values) if values else np.zeros(0, np.uint64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat.view(np.int64)))],
-                ["id", "n", "set", "hashes"])
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat.view(np.int64))),
+                 pa.array(sketches, pa.binary())],
+                ["id", "n", "set", "hashes", "sketch"])
 
     return run
 
@@ -92,7 +112,7 @@ def _describe(width: int, full: bool):
 def _sets(rows: DataFrame, width: int, full: bool) -> DataFrame:
     kind = rows.schema["id"].dataType.simpleString()
     return rows.select("id", "text").mapInArrow(
-        _describe(width, full), f"id {kind}, n long, set binary, hashes array<long>")
+        _describe(width, full), f"id {kind}, n long, set binary, hashes array<long>, sketch binary")
 
 
 def _shared_bits(shared: DataFrame) -> np.ndarray:
@@ -114,25 +134,36 @@ def _posted(classes: DataFrame) -> DataFrame:
     def likely_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The likely shared values of the sets that have enough of them."""
         for batch in batches:
-            own = batch.column(1).flatten().to_numpy().view(np.uint64).reshape(-1, COORDINATES)
+            own = batch.column(1).flatten().to_numpy().view(np.uint64).reshape(-1, POSTED)
             slot = own % np.uint64(FILTER_BITS)
             common = (table.value[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63))) & np.uint64(1) > 0
-            row, column = np.nonzero(common & (common.sum(axis=1) >= MATCHES)[:, None])
+            row, column = np.nonzero(common & (common.sum(axis=1) >= COMMON)[:, None])
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), pa.array(own[row, column].view(np.int64))],
                                              ["set", "value"])
 
     ranked = (classes.select("set", "hashes").mapInArrow(likely_shared, "set binary, value long").join(shared, "value")
               .groupBy("set").agg(F.sort_array(F.collect_list(F.struct("n", "value"))).alias("common"))
-              .where(F.size("common") >= MATCHES))
-    return ranked.select("set", F.explode(F.slice("common", F.lit(1), F.size("common") - MATCHES + 1)).alias("p")
+              .where(F.size("common") >= COMMON))
+    return ranked.select("set", F.explode(F.slice("common", F.lit(1), F.size("common") - COMMON + 1)).alias("p")
                          ).select("set", "p.value")
 
 
-def _matching(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
+def _sketch_table(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Sketches as rows of 16-bit coordinates."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, COORDINATES)
+
+
+def _matching(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     """The pairs ``a, b`` with enough equal coordinates."""
-    left, right = (signatures.select(F.col("set").alias(x), F.col("signature").alias(f"s{x}")) for x in "ab")
-    return (pairs.join(left, "a").join(right, "b").where(F.size(F.array_intersect("sa", "sb")) >= MATCHES)
-            .select("a", "b"))
+
+    def enough(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            equal = _sketch_table(batch.column(2)) == _sketch_table(batch.column(3))
+            yield batch.select([0, 1]).filter(pa.array(equal.sum(axis=1) >= MATCHES))
+
+    left, right = (sketches.select(F.col("set").alias(x), F.col("sketch").alias(f"s{x}")) for x in "ab")
+    both = pairs.join(left, "a").join(right, "b").select("a", "b", "sa", "sb")
+    return both.mapInArrow(enough, "a binary, b binary")
 
 
 def _similar(pairs: DataFrame, rows: DataFrame, ids: DataFrame, width: int, percent: int) -> DataFrame:
@@ -150,13 +181,17 @@ def _join_blocks(percent: int | None):
     """Arrow function: links that join the components of two blocks, as few as do.
 
     Sets are linked if enough coordinates are equal (``percent`` is None; ``hashes``
-    are signatures) or if also their full sets are similar enough.
+    are sketches) or if also their full sets are similar enough.
     """
 
     def run(table: pa.Table) -> pa.Table:
         side = table["side"].to_numpy()
-        names, hashes = table["set"].to_pylist(), [h.astype(np.int64).view(np.uint64) for h in table["hashes"].to_numpy()]
-        values = np.stack(hashes if percent is None else [signature(h) for h in hashes])
+        names = table["set"].to_pylist()
+        if percent is None:
+            values = _sketch_table(table["hashes"])
+        else:
+            hashes = [h.astype(np.int64).view(np.uint64) for h in table["hashes"].to_numpy()]
+            values = np.stack([signature(h)[1] for h in hashes])
         label = np.unique(np.array([c.hex() for c in table["component"].to_pylist()]), return_inverse=True)[1].ravel()
         right = np.flatnonzero(side >= 0)
         links = []
@@ -179,11 +214,14 @@ def _join_blocks(percent: int | None):
 def _joined(rows: DataFrame, hashes: DataFrame, percent: int | None = None) -> DataFrame:
     """Links between different components among the sets of each ``value``.
 
-    ``rows`` has ``value, set, component``, ``hashes`` the hashes of each set. A long
-    list is cut into blocks, and each task compares two of them.
+    ``rows`` has ``value, set, component``, ``hashes`` the hashes of each set. Of
+    values with the same sets, one is enough. A long list is cut into blocks, and each
+    task compares two of them.
     """
+    members = [F.bit_xor(F.xxhash64(F.lit(seed), "set")).alias(f"m{seed}") for seed in (1, 2)]
     mixed = (rows.groupBy("value").agg(F.count("*").alias("n"), F.min("component").alias("x"),
-                                       F.max("component").alias("y")).where("x <> y"))
+                                       F.max("component").alias("y"), *members).where("x <> y")
+             .groupBy("n", "m1", "m2").agg(F.min("value").alias("value")))
     blocks = materialize(mixed.select("value", F.ceil(F.col("n") / _BLOCK).cast("int").alias("blocks")), "mixed")
     own = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
     dealt = (rows.join(blocks, "value").join(hashes, "set").withColumn("own", own)
@@ -204,7 +242,7 @@ def _across_components(posted: DataFrame, links: DataFrame, wanted: DataFrame, t
     found = materialize(connected_components(links).withColumnRenamed("node", "set"), "found")
     component = F.coalesce("component", "set").alias("component")
     rows = materialize(posted.join(found, "set", "left").select("value", "set", component), "postings")
-    agreeing = _joined(rows, wanted.select("set", F.col("signature").alias("hashes")))
+    agreeing = _joined(rows, wanted.select("set", F.col("sketch").alias("hashes")))
     families = connected_components(links.unionByName(agreeing)).select(F.col("node").alias("set"), F.col("component").alias("value"))
     members = materialize(families.join(found, "set", "left").select("value", "set", component), "families")
     several = members.groupBy("value").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
@@ -229,16 +267,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     described = materialize(_sets(rows, width, full=False), "signatures")
     classes = materialize(described.where("n > 0").groupBy("set")
-                          .agg(F.min("id").alias("id"), F.first("hashes").alias("hashes")), "classes")
+                          .agg(F.min("id").alias("id"), F.first("hashes").alias("hashes"),
+                               F.first("sketch").alias("sketch")), "classes")
     posted = materialize(_posted(classes), "posted")
-    wanted = posted.select("set").distinct().join(classes, "set").select(
-        "set", "id", F.col("hashes").alias("signature"))
+    known = posted.select("set").distinct()
+    wanted = likely_in(classes.select("set", "id", "sketch"), known, "set").join(known, "set", "left_semi")
     wanted = materialize(wanted, "candidates")
-    signatures, ids = wanted.select("set", "signature"), wanted.select("set", "id")
+    sketches, ids = wanted.select("set", "sketch"), wanted.select("set", "id")
 
     first = materialize(posted.groupBy("value").agg(F.min("set").alias("a")), "first")
     stars = posted.join(first, "value").where("a <> set").select("a", F.col("set").alias("b")).distinct()
-    links = _similar(_matching(stars, signatures), rows, ids, width, percent)
+    links = _similar(_matching(stars, sketches), rows, ids, width, percent)
     links = links.unionByName(_across_components(posted, links, wanted, rows, width, percent))
     groups = materialize(connected_components(links), "components")
 
