@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import TRIGRAM
+from ..session import materialize
 
 
 def trigram_counts(records: DataFrame) -> DataFrame:
@@ -73,7 +74,9 @@ def trigram_stats(trigrams: DataFrame, bigrams: DataFrame | None = None,
     first and the trigram table is shuffled for two joins instead of four.
     Every pair and word of a trigram is present in the derived tables, so the
     inner joins lose no row. ``C0`` is attached as a scalar subquery: it is
-    computed once and needs no join.
+    computed once and needs no join. The word and pair tables are stored before
+    they are joined: adaptive execution splits a hot key only where the other
+    side comes straight from a table, not from an aggregation.
     """
     if bigrams is None:
         bigrams = bigram_counts(trigrams)
@@ -81,6 +84,8 @@ def trigram_stats(trigrams: DataFrame, bigrams: DataFrame | None = None,
         unigrams = unigram_counts(trigrams)
     if total is None:
         total = corpus_total(trigrams)
+    bigrams = materialize(bigrams, "pair-counts")
+    unigrams = materialize(unigrams, "word-counts")
 
     leading = bigrams.select(F.col("x").alias("w1"), F.col("y").alias("w2"),
                              F.col("n").alias("c2"))
@@ -91,6 +96,7 @@ def trigram_stats(trigrams: DataFrame, bigrams: DataFrame | None = None,
         .select(F.col("x").alias("w2"), F.col("y").alias("w3"),
                 F.col("n").alias("n2"), "c1", "n1")
     )
+    trailing = materialize(trailing, "trailing-pairs")
     return (
         trigrams.withColumnRenamed("n", "n3")
         .join(leading, ["w1", "w2"])
@@ -147,18 +153,18 @@ def gram_trigram_index(trigrams: DataFrame) -> DataFrame:
     when all three are. Built from the trigram totals: a gram's total sums
     one contribution per position (partial aggregation, so no gram key
     collects raw records in one task), while membership rows are
-    de-duplicated inside each trigram row without a shuffle. The order-0
-    total is one row and is broadcast.
+    de-duplicated inside each trigram row without a shuffle. The totals are
+    stored before the join, so that a common word's partition can be split.
     """
     totals = (
         trigrams.select(F.inline(_trigram_grams()), "n")
         .groupBy("gram_order", "gram").agg(F.sum("n").alias("gram_total"))
     )
+    totals = materialize(totals, "gram-totals")
     members = trigrams.select(F.inline(_trigram_grams(distinct=True)), *TRIGRAM)
     ordered = members.join(totals, ["gram_order", "gram"])
-    whole = trigrams.select(*TRIGRAM).crossJoin(
-        F.broadcast(corpus_total(trigrams).select(F.col("c0").alias("gram_total")))
-    ).select(F.lit(0).alias("gram_order"), F.lit("").alias("gram"), *TRIGRAM, "gram_total")
+    whole = trigrams.select(F.lit(0).alias("gram_order"), F.lit("").alias("gram"), *TRIGRAM,
+                            corpus_total(trigrams).scalar().alias("gram_total"))
     return ordered.select("gram_order", "gram", *TRIGRAM, "gram_total").unionByName(whole)
 
 

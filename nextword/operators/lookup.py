@@ -63,10 +63,18 @@ def request_suggestions(kb: DataFrame, requests: DataFrame,
     ``w3, prob, rank``. The knowledge base is cut to the largest ``k`` asked
     for before the join, so a hot context contributes few rows per request.
     """
-    reqs = with_context(unique_requests(requests)).withColumn("k_eff", effective_k(default_k))
-    top = max(_max_k(reqs), 1)
-    ranked = top_k_next_words(kb, top)
-    return reqs.join(ranked, CONTEXT).where(F.col("rank") <= F.col("k_eff"))
+    return _suggestions(kb, _asked(unique_requests(requests), default_k))
+
+
+def _asked(unique: DataFrame, default_k: int) -> DataFrame:
+    """Unique requests that have a context, with their ``k_eff``; stored, as they are read repeatedly."""
+    return materialize(with_context(unique).withColumn("k_eff", effective_k(default_k)), "requests")
+
+
+def _suggestions(kb: DataFrame, asked: DataFrame) -> DataFrame:
+    """The ranked words are stored before the join, so that a hot context's requests can be split."""
+    ranked = materialize(top_k_next_words(kb, max(_max_k(asked), 1)), "ranked")
+    return asked.join(ranked, CONTEXT).where(F.col("rank") <= F.col("k_eff"))
 
 
 def predict_for_requests(kb: DataFrame, requests: DataFrame,
@@ -83,10 +91,8 @@ def request_hits(kb: DataFrame, requests: DataFrame,
     Columns: ``request_id, requested_at, w1, w2, next_word, k_eff, answered,
     hit``. Requests without a typed next word are left out.
     """
-    reqs = (with_context(unique_requests(requests))
-            .where(F.col("next_word").isNotNull())
-            .withColumn("k_eff", effective_k(default_k)))
-    sugg = request_suggestions(kb, reqs, default_k)
+    reqs = _asked(unique_requests(requests).where(F.col("next_word").isNotNull()), default_k)
+    sugg = _suggestions(kb, reqs)
     per_request = sugg.groupBy("request_id").agg(
         F.max(F.col("w3") == F.col("next_word")).alias("hit"))
     return (
@@ -166,10 +172,14 @@ def compare_contexts(kb: DataFrame, pairs: DataFrame) -> DataFrame:
     For each distinct ``(a1, a2, b1, b2)``: one row per ``w3`` continuing
     either context, with ``prob_a``, ``prob_b`` (null where absent),
     ``shared`` and ``diff = prob_a - prob_b`` when shared. A null word
-    matches nothing. The knowledge base is stored once, as both sides read it.
+    matches nothing. The rows of the compared contexts are stored once, as both
+    sides read them.
     """
-    kb = materialize(kb.select("w1", "w2", "w3", "prob"), "compared-kb")
     distinct_pairs = pairs.select(*PAIR).distinct()
+    compared = distinct_pairs.select(F.inline(F.array(
+        F.struct(F.col("a1").alias("w1"), F.col("a2").alias("w2")),
+        F.struct(F.col("b1").alias("w1"), F.col("b2").alias("w2")))))
+    kb = materialize(kb.select("w1", "w2", "w3", "prob").join(compared, CONTEXT, "left_semi"), "compared-kb")
     side_a = (distinct_pairs.join(kb, (F.col("a1") == F.col("w1")) & (F.col("a2") == F.col("w2")))
               .select(*PAIR, "w3", F.col("prob").alias("prob_a")))
     side_b = (distinct_pairs.join(kb, (F.col("b1") == F.col("w1")) & (F.col("b2") == F.col("w2")))

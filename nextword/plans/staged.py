@@ -128,22 +128,24 @@ def lookup_context(spark: SparkSession, table_path: str, w1: str, w2: str) -> Da
 
 def store_merged_corpus(spark: SparkSession, lines: DataFrame, updates: DataFrame,
                         path: str) -> DataFrame:
-    """Upsert deliveries into the corpus and store the result keyed by ``row_id``."""
-    merged = merge_line_updates(lines, updates)
-    merged.repartitionByRange("row_id").sortWithinPartitions("row_id").write.parquet(path)
+    """Upsert deliveries into the corpus and store the result, each file in order of ``row_id``.
+
+    The merge has partitioned the rows by ``row_id`` already, so they aren't shuffled again.
+    """
+    merge_line_updates(lines, updates).sortWithinPartitions("row_id").write.parquet(path)
     return spark.read.parquet(path)
 
 
 def refresh_knowledge_base(spark: SparkSession, lines: DataFrame, updates: DataFrame,
                            merged_path: str, out_path: str, work_dir: str,
-                           weights: str = "compat") -> DataFrame:
+                           weights: str = "compat", token_pattern: str = HEBREW_TOKEN) -> DataFrame:
     """Rebuild after re-deliveries: merge first, then replace the exported knowledge base.
 
     New versions of the stages and of the export at ``out_path`` supersede
     the earlier ones; readers of ``out_path`` see the refreshed rows.
     """
     merged = store_merged_corpus(spark, lines, updates, merged_path)
-    save_stage(corpus_stats(merged.select("row_id", "value")), stats_stage_path(work_dir))
+    save_stage(corpus_stats(merged.select("row_id", "value"), token_pattern), stats_stage_path(work_dir))
     stats = load_stage(spark, stats_stage_path(work_dir))
     save_stage(filter_valid_scores(score_trigrams(stats, weights)),
                scores_stage_path(work_dir, weights), "text")
