@@ -27,8 +27,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lines that recur across documents go; the documents stay."""
-    shorter = drop_recurring_lines(docs)
+    """Lines that recur across documents go; near copies keep theirs, as the next stage decides on them."""
+    shorter = drop_recurring_lines(docs, spare_copies=True)
     return shorter.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
+from .components import connected_components
 from .shipping import ship_package
 from .words import LOWER, NOT_BLANK, hash_spans, mix, text_bytes, word_spans
 
@@ -49,20 +50,21 @@ def line_templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray,
 
 
 def _list(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Columns key, id, text: each document's templates, once each."""
+    """Columns key, id, text: each document's templates, once each, with the words of such a line."""
     for batch in batches:
         _, _, first, n, templates = line_templates(batch.column(2))
         row = np.repeat(np.arange(len(first) - 1), np.diff(first))
         keep = n >= SHORTEST
         pairs = np.stack([np.repeat(row[keep], WAYS).astype(np.uint64), templates[keep].ravel()], axis=1)
         order = np.lexsort((pairs[:, 1], pairs[:, 0]))
-        pairs = pairs[order]
+        pairs, words = pairs[order], np.repeat(n[keep], WAYS)[order]
         new = np.ones(len(pairs), bool)
         new[1:] = (pairs[1:] != pairs[:-1]).any(axis=1)
         at = pa.array(pairs[new, 0].astype(np.int64))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(pairs[new, 1].view(np.int64)), batch.column(0).take(at), batch.column(1).take(at)],
-            ["template", "key", "id"])
+            [pa.array(pairs[new, 1].view(np.int64)), batch.column(0).take(at), batch.column(1).take(at),
+             pa.array(words[new].astype(np.int64))],
+            ["template", "key", "id", "words"])
 
 
 def _drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,26 +80,48 @@ def _drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["key", "text"])
 
 
+def _outside_copies(seen: DataFrame, hits: DataFrame) -> DataFrame:
+    """The rows of ``hits`` (``key, owner, words``) whose two texts aren't near copies of each other.
+
+    A text is a near copy of the one that owns most of its recurring words, if
+    these outweigh what recurs nowhere before and are most of what the owner keeps.
+    """
+    shared = hits.groupBy("key", "owner").agg(F.sum("words").alias("shared"))
+    lost = shared.groupBy("key").agg(F.sum("shared").alias("lost"), F.max(F.struct("shared", "owner")).alias("most"))
+    left = materialize(seen.groupBy("key").agg(F.sum("words").alias("words")).join(lost, "key", "left").select(
+        "key", (F.col("words") - F.coalesce("lost", F.lit(0))).alias("left"), "most.*"), "left")
+    owners = left.select(F.col("key").alias("owner"), F.col("left").alias("kept"))
+    links = left.where("shared > left").join(owners, "owner").where("2 * shared > kept")
+    groups = materialize(connected_components(links.select(F.col("key").alias("a"), F.col("owner").alias("b"))), "copies")
+    a, b = (groups.select(F.col("node").alias(x), F.col("component").alias(f"{x}_group")) for x in ("key", "owner"))
+    return (hits.join(a, "key", "left").join(b, "owner", "left")
+            .where(~F.coalesce(F.col("key_group") == F.col("owner_group"), F.lit(False))))
+
+
 def drop_recurring_lines(docs: DataFrame, min_docs: int = 3, id_col: str = "doc_id",
-                         text_col: str = "text") -> DataFrame:
+                         text_col: str = "text", spare_copies: bool = False) -> DataFrame:
     """The documents with ``text_col`` lacking lines whose template recurs in ``min_docs`` different texts.
 
     Of each recurring template the text with the smallest id keeps its lines.
     Copies of a whole text count as one text and lose the same lines, so a
-    document's lines don't recur just because it was copied. All rows
+    document's lines don't recur just because it was copied. With
+    ``spare_copies`` near copies too keep the lines they share with each other, so
+    that they can still be recognised as near-duplicates. All rows
     and columns stay; texts may become empty. Null texts stay null.
     """
     ship_package(docs.sparkSession)
     rows = docs.withColumn("_key", F.xxhash64(F.col(text_col), F.length(text_col)))
     kind = docs.schema[id_col].dataType.simpleString()
     listed = rows.select("_key", F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        _list, f"template long, key long, id {kind}")
-    seen = materialize(listed.groupBy("template", "key").agg(F.min("id").alias("id")), "templates")
+        _list, f"template long, key long, id {kind}, words long")
+    seen = materialize(listed.groupBy("template", "key").agg(F.min("id").alias("id"), F.max("words").alias("words")),
+                       "templates")
     recurring = (seen.groupBy("template").agg(F.count("*").alias("n"), F.min(F.struct("id", "key")).alias("first"))
                  .where(F.col("n") >= min_docs).select("template", F.col("first.key").alias("owner")))
-    drops = (seen.join(materialize(recurring, "recurring"), "template").where("key <> owner")
-             .groupBy("key").agg(F.collect_list("template").alias("drops")))
-    drops = materialize(drops, "drops")
+    hits = seen.join(materialize(recurring, "recurring"), "template").where("key <> owner")
+    if spare_copies:
+        hits = _outside_copies(seen, materialize(hits, "hits"))
+    drops = materialize(hits.groupBy("key").agg(F.collect_list("template").alias("drops")), "drops")
     texts = (rows.select(F.col("_key").alias("key"), F.col(text_col).alias("text")).dropDuplicates(["key"])
              .join(drops, "key").select("key", "text", "drops").mapInArrow(_drop, "key long, text string"))
     texts = materialize(texts.select(F.col("key").alias("_key"), F.col("text").alias("_text")), "shortened")
