@@ -1,10 +1,10 @@
 """Remove lines that recur across documents, also if some of their fields vary.
 
 Lines are parsed into a tree of fixed depth: the number of words, then the
-leading words. Below, a line's template leaves out its variable fields: words
-with digits, and in longer lines every third word after the leading ones, in
-three ways. Two lines that differ in one field agree in two of the three, so
-they meet in a template without being compared.
+leading words. Below each node, the words at every place are counted over its
+different lines. The words that make up a template occur in all of its lines, those
+of a variable field in few; so a line's template leaves out all places whose
+word is rarer than the line's frequent ones. Words with digits always vary.
 """
 
 from __future__ import annotations
@@ -21,61 +21,116 @@ from .components import connected_components
 from .shipping import ship_package
 from .words import LOWER, NOT_BLANK, hash_spans, mix, text_bytes, word_spans
 
+#: Leading words at most; short lines have fewer, one for every three words.
 LEADING = 3
-WAYS = 3
-#: Lines with fewer words have no fields to vary; with fewer than the second, they are never removed.
-LONG, SHORTEST = 8, 4
-
-
-def line_templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Flat bytes, line offsets, first line of each row, words per line, and templates ``[line, way]``."""
-    flat, rows = text_bytes(texts)
-    cuts = np.flatnonzero(flat == 10) + 1
-    lines = np.union1d(rows, cuts)
-    starts, ends, words = word_spans(flat, lines, NOT_BLANK)
-    hashes = hash_spans(LOWER[flat], starts, ends)
-    digits = np.concatenate([[0], np.cumsum((flat >= 48) & (flat < 58), dtype=np.int64)])
-    hashes[digits[ends] > digits[starts]] = 1
-    n = np.diff(words)
-    place = np.arange(len(hashes)) - np.repeat(words[:-1], n)
-    placed = mix(hashes + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    open_field = (place >= LEADING) & np.repeat(n >= LONG, n)
-    templates = np.empty((len(n), WAYS), np.uint64)
-    for way in range(WAYS):
+#: In lines with fewer words one place may vary, in others half of those after the leading ones.
+LONG = 8
+#: Lines with fewer words have no fields to vary, and are never removed.
+SHORTEST = 4
+#: Size of the filter for tree nodes with several lines, 2 MB.
+NODE_BITS = 1 << 24
+_PLACE = np.uint64(0x9E3779B97F4A7C15)
+
+
+class Lines:
+    """The lines of a text column, with hashes of each line, its tree node and its words."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        self.flat, rows = text_bytes(texts)
+        self.cuts = np.union1d(rows, np.flatnonzero(self.flat == 10) + 1)
+        #: The first line of each row.
+        self.first = np.searchsorted(self.cuts, rows)
+        self.row = np.repeat(np.arange(len(rows) - 1), np.diff(self.first))
+        starts, ends, self.at = word_spans(self.flat, self.cuts, NOT_BLANK)
+        hashes = hash_spans(LOWER[self.flat], starts, ends)
+        self.n = np.diff(self.at)
+        place = np.arange(len(hashes)) - np.repeat(self.at[:-1], self.n)
+        self.line = self._sums(hashes, place)
+        digits = np.concatenate([[0], np.cumsum((self.flat >= 48) & (self.flat < 58), dtype=np.int64)])
+        hashes[digits[ends] > digits[starts]] = 1
+        self.words = hashes
+        self.leading = np.clip(self.n // 3, 1, LEADING)
+        self.node = self._sums(hashes, place, place < np.repeat(self.leading, self.n))
+
+    def _sums(self, hashes: np.ndarray, place: np.ndarray, chosen: np.ndarray | None = None) -> np.ndarray:
+        """A hash of each line's number of words and its chosen words with their places."""
+        placed = mix(hashes + place.astype(np.uint64) * _PLACE)
         sums = np.zeros(len(placed) + 1, np.uint64)
-        np.cumsum(np.where(open_field & (place % WAYS == way), np.uint64(0), placed), out=sums[1:])
-        own = n.astype(np.uint64) * np.uint64(WAYS) + np.uint64(way) * (n >= LONG).astype(np.uint64)
-        templates[:, way] = mix(sums[words[1:]] - sums[words[:-1]] + own)
-    return flat, lines, np.searchsorted(lines, rows), n, templates
+        np.cumsum(placed if chosen is None else np.where(chosen, placed, np.uint64(0)), out=sums[1:])
+        return mix(sums[self.at[1:]] - sums[self.at[:-1]] + self.n.astype(np.uint64))
+
+
+def _hashes(values: np.ndarray) -> pa.Array:
+    return pa.array(values.view(np.int64))
 
 
 def _list(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Columns key, id, text: each document's templates, once each, with the words of such a line."""
+    """Columns key, id, text: each document's lines, with their tree nodes and numbers of words."""
     for batch in batches:
-        _, _, first, n, templates = line_templates(batch.column(2))
-        row = np.repeat(np.arange(len(first) - 1), np.diff(first))
-        keep = n >= SHORTEST
-        pairs = np.stack([np.repeat(row[keep], WAYS).astype(np.uint64), templates[keep].ravel()], axis=1)
-        order = np.lexsort((pairs[:, 1], pairs[:, 0]))
-        pairs, words = pairs[order], np.repeat(n[keep], WAYS)[order]
-        new = np.ones(len(pairs), bool)
-        new[1:] = (pairs[1:] != pairs[:-1]).any(axis=1)
-        at = pa.array(pairs[new, 0].astype(np.int64))
+        lines = Lines(batch.column(2))
+        keep = np.flatnonzero(lines.n >= SHORTEST)
+        at = pa.array(lines.row[keep])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(pairs[new, 1].view(np.int64)), batch.column(0).take(at), batch.column(1).take(at),
-             pa.array(words[new].astype(np.int64))],
-            ["template", "key", "id", "words"])
+            [_hashes(lines.line[keep]), _hashes(lines.node[keep]), pa.array(lines.n[keep].astype(np.int64)),
+             batch.column(0).take(at), batch.column(1).take(at)], ["line", "node", "words", "key", "id"])
+
+
+def _node_filter(nodes: DataFrame) -> np.ndarray:
+    """A table of ``NODE_BITS`` bits, set for the given nodes."""
+    slot = F.pmod("node", F.lit(NODE_BITS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
+    found = nodes.groupBy(F.floor(slot / 64).cast("int").alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bits = np.zeros(NODE_BITS // 64, np.int64)
+    bits[found["word"].to_numpy()] = found["bits"].to_numpy()
+    return bits.view(np.uint64)
+
+
+def _templates(texts: DataFrame, seen: DataFrame, min_docs: int) -> DataFrame:
+    """``line, template`` of the lines in tree nodes that several different lines share."""
+    nodes = seen.groupBy("node").agg(F.count("*").alias("n"), F.min("line").alias("x"), F.max("line").alias("y"))
+    table = texts.sparkSession.sparkContext.broadcast(_node_filter(nodes.where(f"n >= {min_docs} and x <> y")))
+
+    def fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The words after the leading ones of each line in such a node, and how many have to stay."""
+        for batch in batches:
+            lines = Lines(batch.column(0))
+            slot = lines.node % np.uint64(NODE_BITS)
+            shared = (table.value[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63))) & np.uint64(1) > 0
+            at = np.flatnonzero(shared & (lines.n >= SHORTEST))
+            at = at[np.unique(lines.line[at], return_index=True)[1]]
+            rest = lines.n[at] - lines.leading[at]
+            ends = np.cumsum(np.concatenate([[0], rest]))
+            word = np.arange(ends[-1]) + np.repeat(lines.at[at] + lines.leading[at] - ends[:-1], rest)
+            stay = rest - np.where(lines.n[at] < LONG, 1, rest // 2)
+            yield pa.RecordBatch.from_arrays(
+                [_hashes(lines.line[at]), _hashes(lines.node[at]), pa.array(stay.astype(np.int32)),
+                 pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), _hashes(lines.words[word]))],
+                ["line", "node", "stay", "words"])
+
+    found = texts.select("text").mapInArrow(fields, "line long, node long, stay int, words array<long>")
+    lines = materialize(found.groupBy("line").agg(*(F.first(c).alias(c) for c in ("node", "stay", "words"))), "lines")
+    words = lines.select("line", "node", "stay", F.posexplode("words").alias("place", "word"))
+    spot = F.xxhash64("node", "place", "word").alias("spot")
+    counts = materialize(words.groupBy(spot).agg(F.count("*").alias("n")).where("n > 1"), "word-counts")
+    counted = words.select("line", "node", "stay", spot).join(counts, "spot", "left")
+    ranked = counted.groupBy("line").agg(
+        F.first("node").alias("node"), F.first("stay").alias("stay"),
+        F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "spot")), asc=False).alias("spots"))
+    least = F.element_at("spots", F.col("stay"))["n"]
+    kept = F.transform(F.filter("spots", lambda s: s["n"] >= least), lambda s: s["spot"])
+    return ranked.select("line", F.xxhash64("node", F.sort_array(kept)).alias("template"))
 
 
 def _drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Columns number, text, templates to drop: the text without the lines of those templates."""
+    """Columns key, text, lines to drop: the text without those lines."""
     for batch in batches:
-        flat, lines, first, n, templates = line_templates(batch.column(1))
+        lines = Lines(batch.column(1))
+        flat, cuts, first = lines.flat, lines.cuts, lines.first
         texts = []
         for i, drops in enumerate(batch.column(2).to_pylist()):
             a, b = first[i], first[i + 1]
-            gone = np.isin(templates[a:b], np.array(drops, np.int64).view(np.uint64)).any(axis=1) & (n[a:b] >= SHORTEST)
-            kept = b"".join(flat[lines[j]:lines[j + 1]].tobytes() for j in range(a, b) if not gone[j - a])
+            gone = np.isin(lines.line[a:b], np.array(drops, np.int64).view(np.uint64))
+            kept = b"".join(flat[cuts[j]:cuts[j + 1]].tobytes() for j in range(a, b) if not gone[j - a])
             texts.append((kept[:-1] if b > a and gone[-1] and kept.endswith(b"\n") else kept).decode())
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["key", "text"])
 
@@ -113,15 +168,18 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 3, id_col: str = "doc_
     rows = docs.withColumn("_key", F.xxhash64(F.col(text_col), F.length(text_col)))
     kind = docs.schema[id_col].dataType.simpleString()
     listed = rows.select("_key", F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        _list, f"template long, key long, id {kind}, words long")
-    seen = materialize(listed.groupBy("template", "key").agg(F.min("id").alias("id"), F.max("words").alias("words")),
-                       "templates")
-    recurring = (seen.groupBy("template").agg(F.count("*").alias("n"), F.min(F.struct("id", "key")).alias("first"))
+        _list, f"line long, node long, words long, key long, id {kind}")
+    seen = materialize(listed.groupBy("line", "node", "words", "key").agg(F.min("id").alias("id")), "seen")
+    templates = materialize(_templates(rows.select(F.col(text_col).alias("text")), seen, min_docs), "templates")
+    seen = materialize(seen.join(templates, "line", "left").select(
+        "line", "words", "key", "id", F.coalesce("template", "line").alias("template")), "lines-by-template")
+    texts = seen.groupBy("template", "key").agg(F.min("id").alias("id"))
+    recurring = (texts.groupBy("template").agg(F.count("*").alias("n"), F.min(F.struct("id", "key")).alias("first"))
                  .where(F.col("n") >= min_docs).select("template", F.col("first.key").alias("owner")))
     hits = seen.join(materialize(recurring, "recurring"), "template").where("key <> owner")
     if spare_copies:
         hits = _outside_copies(seen, materialize(hits, "hits"))
-    drops = materialize(hits.groupBy("key").agg(F.collect_list("template").alias("drops")), "drops")
+    drops = materialize(hits.groupBy("key").agg(F.collect_list("line").alias("drops")), "drops")
     texts = (rows.select(F.col("_key").alias("key"), F.col(text_col).alias("text")).dropDuplicates(["key"])
              .join(drops, "key").select("key", "text", "drops").mapInArrow(_drop, "key long, text string"))
     texts = materialize(texts.select(F.col("key").alias("_key"), F.col("text").alias("_text")), "shortened")

@@ -90,3 +90,17 @@ def test_recurring_lines_go_and_others_stay(spark):
     assert texts[None] == texts[1]
     assert all(texts[i] == t for i, t in copies + odd[:-1])
     assert drop_recurring_lines(docs.limit(0)).count() == 0
+
+
+def test_lines_with_varying_fields_meet_in_a_template(spark):
+    places = ["New York", "Los Angeles", "San Marino", "Hong Kong", "Cape Town"]
+    people = ["Ann", "Bob", "Cleo", "Dan", "Eve"]
+    rows = [(i, f"{w} {p} has a first line of its own\nThis offer is only valid for readers in {p} and the towns nearby\n"
+                f"Posted by {w} in News\nThe weather {w} saw {p} {w}{w} {p}{w} {w}{p}")
+            for i, (w, p) in enumerate(zip(people, places))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.text.split("\n") for r in drop_recurring_lines(docs).collect()}
+    assert got[0] == rows[0][1].split("\n")
+    for i in range(1, 5):
+        first, _, _, last = rows[i][1].split("\n")
+        assert got[i] == [first, last]
