@@ -68,7 +68,7 @@ def document_token_counts(spark: SparkSession, base: str, tokenizer_dir: str | N
 
 
 def documents_without_recurring_lines(spark: SparkSession, base: str) -> DataFrame:
-    """All documents, without the lines that recur in three or more different ones."""
+    """All documents, without lines that recur in three different ones, or long lines that another one has."""
     return drop_recurring_lines(read_table(spark, base, "documents"))
 
 

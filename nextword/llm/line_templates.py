@@ -24,8 +24,9 @@ from .words import LOWER, NOT_BLANK, hash_spans, mix, text_bytes, word_spans
 #: Leading words at most; short lines have fewer, one for every three words.
 LEADING = 3
 #: In lines with fewer words one place may vary, in others half of those after the leading ones.
+#: Lines with so many words don't repeat by chance, so two texts with the same one are enough to remove it.
 LONG = 8
-#: Lines with fewer words have no fields to vary, and are never removed.
+#: Lines with fewer words have no fields to vary.
 SHORTEST = 4
 #: Size of the filter for tree nodes with several lines, 2 MB.
 NODE_BITS = 1 << 24
@@ -68,7 +69,7 @@ def _list(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Columns key, id, text: each document's lines, with their tree nodes and numbers of words."""
     for batch in batches:
         lines = Lines(batch.column(2))
-        keep = np.flatnonzero(lines.n >= SHORTEST)
+        keep = np.flatnonzero(lines.n)
         at = pa.array(lines.row[keep])
         yield pa.RecordBatch.from_arrays(
             [_hashes(lines.line[keep]), _hashes(lines.node[keep]), pa.array(lines.n[keep].astype(np.int64)),
@@ -87,7 +88,7 @@ def _node_filter(nodes: DataFrame) -> np.ndarray:
 
 def _templates(texts: DataFrame, seen: DataFrame, min_docs: int) -> DataFrame:
     """``line, template`` of the lines in tree nodes that several different lines share."""
-    nodes = seen.groupBy("node").agg(F.count("*").alias("n"), F.min("line").alias("x"), F.max("line").alias("y"))
+    nodes = seen.where(F.col("words") >= SHORTEST).groupBy("node").agg(F.count("*").alias("n"), F.min("line").alias("x"), F.max("line").alias("y"))
     table = texts.sparkSession.sparkContext.broadcast(_node_filter(nodes.where(f"n >= {min_docs} and x <> y")))
 
     def fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +158,8 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 3, id_col: str = "doc_
                          text_col: str = "text", spare_copies: bool = False) -> DataFrame:
     """The documents with ``text_col`` lacking lines whose template recurs in ``min_docs`` different texts.
 
-    Of each recurring template the text with the smallest id keeps its lines.
+    Lines of ``LONG`` words or more also go if just one other text has the same line.
+    Of each recurring template or line the text with the smallest id keeps its lines.
     Copies of a whole text count as one text and lose the same lines, so a
     document's lines don't recur just because it was copied. With
     ``spare_copies`` near copies too keep the lines they share with each other, so
@@ -176,7 +178,12 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 3, id_col: str = "doc_
     texts = seen.groupBy("template", "key").agg(F.min("id").alias("id"))
     recurring = (texts.groupBy("template").agg(F.count("*").alias("n"), F.min(F.struct("id", "key")).alias("first"))
                  .where(F.col("n") >= min_docs).select("template", F.col("first.key").alias("owner")))
-    hits = seen.join(materialize(recurring, "recurring"), "template").where("key <> owner")
+    recurring = materialize(recurring, "recurring")
+    repeated = (seen.where(F.col("words") >= LONG).groupBy("line")
+                .agg(F.count("*").alias("n"), F.first("template").alias("template"), F.min(F.struct("id", "key")).alias("first"))
+                .where("n > 1").join(recurring, "template", "left_anti").select("line", F.col("first.key").alias("owner")))
+    hits = seen.join(recurring, "template").select("line", "words", "key", "owner").unionByName(
+        seen.join(materialize(repeated, "repeated"), "line").select("line", "words", "key", "owner")).where("key <> owner")
     if spare_copies:
         hits = _outside_copies(seen, materialize(hits, "hits"))
     drops = materialize(hits.groupBy("key").agg(F.collect_list("line").alias("drops")), "drops")

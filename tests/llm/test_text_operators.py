@@ -104,3 +104,12 @@ def test_lines_with_varying_fields_meet_in_a_template(spark):
     for i in range(1, 5):
         first, _, _, last = rows[i][1].split("\n")
         assert got[i] == [first, last]
+
+
+def test_long_lines_go_from_the_second_text_and_short_ones_from_three(spark):
+    passage = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60))
+    rows = [(0, f"alpha\n{passage}\nRead more\nsee also"), (1, f"beta\n{passage}\nRead more\nsee also"),
+            (2, "gamma\n\nRead more"), (3, f"beta\n{passage}\nRead more\nsee also")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.text for r in drop_recurring_lines(docs).collect()}
+    assert got == {0: rows[0][1], 1: "beta\nsee also", 2: "gamma\n", 3: "beta\nsee also"}
