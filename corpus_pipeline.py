@@ -13,17 +13,23 @@ from nextword.llm import jobs
 from nextword.llm.decontamination import find_contamination, without_contamination
 from nextword.llm.line_templates import drop_recurring_lines
 from nextword.llm.near_duplicates import near_duplicates
-from nextword.llm.prefilter import without
+from nextword.llm.prefilter import likely_in, without
 from nextword.llm.toxicity import fit_toxicity, score_toxicity
 from nextword.session import materialize
 from nextword.sources.tables import read_table
 
 
+def with_keys(docs: DataFrame, *columns: str) -> DataFrame:
+    """The documents with ``_key``, a hash of id, text and ``columns``: ids may be null or repeated."""
+    return docs.withColumn("_key", F.xxhash64("doc_id", "text", *columns))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity models, learnt from all labels, call toxic go."""
     model = fit_toxicity(jobs.labelled_texts(docs, read_table(spark, sf_dir, "labels"), "toxic"))
-    toxic = score_toxicity(docs, model).where("score >= 0.5").select("doc_id")
-    return without(docs, materialize(toxic, "toxic"), "doc_id")
+    keyed = with_keys(docs)
+    toxic = score_toxicity(keyed, model, id_col="_key").where("score >= 0.5").select("_key").distinct()
+    return without(keyed, materialize(toxic, "toxic"), "_key").drop("_key")
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,9 +39,15 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, the document with the smallest id stays."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id")
-    return without(docs, materialize(copies, "copies"), "doc_id")
+    """Of each group of near-duplicates, one document with the smallest id stays."""
+    keyed = with_keys(docs)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"), "_key")
+    groups = near_duplicates(keyed.select(order.alias("row"), "text"), id_col="row").where("n_shingles > 0")
+    counted = materialize(groups.groupBy(F.col("row._key").alias("_key"), "kept").agg(F.count("*").alias("n")), "copies")
+    rest = without(keyed, counted.where("not kept"), "_key")
+    repeated = counted.where("kept and n > 1").select("_key")
+    firsts = likely_in(rest, repeated, "_key").join(repeated, "_key", "left_semi").dropDuplicates(["_key"])
+    return without(rest, repeated, "_key").unionByName(firsts).drop("_key")
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +57,10 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document with the rate, and the copies to train on, that flatten the sources' shares."""
-    rates = jobs.mix_sources(docs).dropDuplicates(["doc_id"])
-    return docs.join(materialize(rates, "rates"), "doc_id", "left")
+    keyed = with_keys(docs, "source")
+    rates = jobs.mix_sources(keyed.withColumn("doc_id", F.col("_key"))).dropDuplicates(["doc_id"])
+    rates = materialize(rates.withColumnRenamed("doc_id", "_key"), "rates")
+    return keyed.join(rates, "_key", "left").drop("_key")
 
 
 STAGES = [("toxicity", drop_toxic), ("line dedup", drop_lines), ("near-duplicates", drop_copies),
