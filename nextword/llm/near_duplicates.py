@@ -115,6 +115,13 @@ def _sets(rows: DataFrame, width: int, full: bool) -> DataFrame:
         _describe(width, full), f"id {kind}, n long, set binary, hashes array<long>, sketch binary")
 
 
+def _full_sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """``set, hashes`` of the texts (``key, text``) whose keys ``wanted`` has, each read from one of its rows."""
+    once = likely_in(texts, wanted, "key").groupBy("key").agg(F.first("text").alias("text"))
+    rows = once.join(wanted.select("key"), "key", "left_semi").withColumnRenamed("key", "id")
+    return _sets(rows, width, full=True).select("set", "hashes")
+
+
 def _shared_bits(shared: DataFrame) -> np.ndarray:
     """A table of ``FILTER_BITS`` bits, set for the coordinate values that several sets have."""
     slot = F.pmod("value", F.lit(FILTER_BITS))
@@ -166,11 +173,11 @@ def _matching(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     return both.mapInArrow(enough, "a binary, b binary")
 
 
-def _similar(pairs: DataFrame, rows: DataFrame, ids: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose full sets reach the similarity; ``ids`` has a row's id for each set."""
+def _similar(pairs: DataFrame, texts: DataFrame, keys: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose full sets reach the similarity; ``keys`` has a text's key for each set."""
     pairs = materialize(pairs, "pairs")
-    named = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(ids, "set")
-    sets = materialize(_sets(likely_in(rows, named, "id"), width, full=True).select("set", "hashes"), "sets")
+    named = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(keys, "set")
+    sets = materialize(_full_sets(texts, materialize(named, "named-pairs"), width), "sets")
     left, right = (sets.select(F.col("set").alias(x), F.col("hashes").alias(f"h{x}")) for x in "ab")
     both = pairs.join(left, "a").join(right, "b").withColumn("common", F.size(F.array_intersect("ha", "hb")))
     near = both.where(100 * F.col("common") >= percent * (F.size("ha") + F.size("hb") - F.col("common")))
@@ -246,8 +253,8 @@ def _across_components(posted: DataFrame, links: DataFrame, wanted: DataFrame, t
     families = connected_components(links.unionByName(agreeing)).select(F.col("node").alias("set"), F.col("component").alias("value"))
     members = materialize(families.join(found, "set", "left").select("value", "set", component), "families")
     several = members.groupBy("value").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    ids = members.join(several, "value", "left_semi").join(wanted.select("set", "id"), "set")
-    sets = materialize(_sets(likely_in(texts, ids, "id"), width, full=True).select("set", "hashes"), "family-sets")
+    keys = members.join(several, "value", "left_semi").join(wanted.select("set", "key"), "set")
+    sets = materialize(_full_sets(texts, materialize(keys, "family-keys"), width), "family-sets")
     return _joined(members, sets, percent)
 
 
@@ -264,21 +271,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     component is null and the row is kept. Other columns are ignored.
     """
     ship_package(docs.sparkSession)
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    described = materialize(_sets(rows, width, full=False), "signatures")
+    text = F.col(text_col)
+    texts = docs.select(F.xxhash64(text, F.length(text)).alias("key"), text.alias("text"))
+    rows = docs.select(F.struct(F.col(id_col).alias("id"), F.xxhash64(text, F.length(text)).alias("key")).alias("id"),
+                       text.alias("text"))
+    described = materialize(_sets(rows, width, full=False).select("id.*", "n", "set", "hashes", "sketch"), "signatures")
     classes = materialize(described.where("n > 0").groupBy("set")
-                          .agg(F.min("id").alias("id"), F.first("hashes").alias("hashes"),
+                          .agg(F.min("id").alias("id"), F.min("key").alias("key"), F.first("hashes").alias("hashes"),
                                F.first("sketch").alias("sketch")), "classes")
     posted = materialize(_posted(classes), "posted")
     known = posted.select("set").distinct()
-    wanted = likely_in(classes.select("set", "id", "sketch"), known, "set").join(known, "set", "left_semi")
+    wanted = likely_in(classes.select("set", "key", "sketch"), known, "set").join(known, "set", "left_semi")
     wanted = materialize(wanted, "candidates")
-    sketches, ids = wanted.select("set", "sketch"), wanted.select("set", "id")
+    sketches, keys = wanted.select("set", "sketch"), wanted.select("set", "key")
 
     first = materialize(posted.groupBy("value").agg(F.min("set").alias("a")), "first")
     stars = posted.join(first, "value").where("a <> set").select("a", F.col("set").alias("b")).distinct()
-    links = _similar(_matching(stars, sketches), rows, ids, width, percent)
-    links = links.unionByName(_across_components(posted, links, wanted, rows, width, percent))
+    links = _similar(_matching(stars, sketches), texts, keys, width, percent)
+    links = links.unionByName(_across_components(posted, links, wanted, texts, width, percent))
     groups = materialize(connected_components(links), "components")
 
     ids = classes.select("set", "id").join(groups.withColumnRenamed("node", "set"), "set", "left").select(

@@ -3,7 +3,7 @@
 import random
 import re
 
-from nextword.llm.near_duplicates import near_duplicates
+from nextword.llm.near_duplicates import _full_sets, near_duplicates
 
 
 def expected(rows, width, percent):
@@ -58,3 +58,17 @@ def test_empty_table_and_rows_without_id(spark):
     rows = spark.createDataFrame([(None, "a b"), (4, "a b"), (4, "a b"), (None, "c d")], "doc_id long, text string")
     got = sorted((str(r.doc_id), str(r.component_id), r.kept) for r in near_duplicates(rows, width=2).collect())
     assert got == [("4", "4", True), ("4", "4", True), ("None", "4", False), ("None", "None", True)]
+
+
+def test_texts_without_id_are_linked_to_similar_ones(spark):
+    words = [f"w{i}" for i in range(100)]
+    rows = [(None, " ".join(words)), (3, " ".join(words + ["end"])), (8, " ".join(["start"] + words))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {(r.doc_id, r.component_id, r.kept) for r in near_duplicates(docs).collect()}
+    assert got == {(None, 3, False), (3, 3, True), (8, 3, False)}
+
+
+def test_each_wanted_text_is_read_once(spark):
+    texts = spark.createDataFrame([(1, "a b c")] * 50 + [(2, "d e f"), (3, "g h i")], "key long, text string")
+    wanted = spark.createDataFrame([(1,), (3,)], "key long")
+    assert _full_sets(texts, wanted, 2).count() == 2
