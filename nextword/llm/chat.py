@@ -12,6 +12,8 @@ end its turn, and reading it back is exact.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,21 +57,29 @@ def _with_sums(turns: DataFrame) -> DataFrame:
         (F.col("sums") + F.col("t") - F.col("tokens")).alias("start"))
 
 
-def format_conversations(turns: DataFrame, budget: int = 2048, history: int = 256, tokens=estimated_tokens) -> DataFrame:
+def format_conversations(turns: DataFrame, budget: int = 2048, history: int = 256,
+                         tokens: Callable[[Column], Column] | str = estimated_tokens) -> DataFrame:
     """Training windows of ``conv_id, turn, role, text``.
 
     Returns ``conv_id, window`` (numbers in order, with gaps), ``n_repeated`` (leading
     turns that other windows own), ``n_tokens``, ``text`` and ``loss``: the spans of ``text``, in
     characters from 0, that are learnt. A window keeps to ``budget`` tokens, as counted
-    by the function ``tokens``, unless its system turn or a single turn is longer. At most
+    by ``tokens``, unless its system turn or a single turn is longer. At most
     ``history`` tokens of turns before it are repeated.
 
+    ``tokens`` is a function of the text, or the name of a column with the real count of
+    each turn's text; four are added to that for the turn's marks. The default is an estimate, far
+    too low for scripts with about one token per character. It also stands in for null counts.
+
     Turns are ordered by number, then role and text; repeated rows are turns of
     their own. Null roles and texts are empty. Rows without a conversation are left out.
     """
+    counted = F.col(tokens) + 4 if isinstance(tokens, str) else F.lit(None)
+    size = estimated_tokens if isinstance(tokens, str) else tokens
     rows = turns.where("conv_id is not null").select(
         "conv_id", "turn", F.replace(escape(F.coalesce("role", F.lit(""))), F.lit("\n"), F.lit(LINE)).alias("role"),
-        escape(F.coalesce("text", F.lit(""))).alias("text")).withColumn("tokens", tokens(F.col("text")))
+        escape(F.coalesce("text", F.lit(""))).alias("text"), counted.cast("long").alias("tokens")
+    ).withColumn("tokens", F.coalesce("tokens", size(F.col("text"))))
     summed = materialize(_with_sums(rows), "turns")
     system = summed.where("place = 0 and role = 'system'").select(
         "conv_id", F.col("role").alias("s_role"), F.col("text").alias("s_text"), F.col("tokens").alias("s_tokens"))

@@ -45,3 +45,11 @@ def test_round_trip_and_budget(spark):
 def test_digests_without_rows(spark):
     turns = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert conversation_digests(turns).count() == 0
+
+
+def test_windows_keep_to_joined_token_counts(spark):
+    """Made-up turns in a script with one token per character."""
+    rows = [(1, i, ("user", "assistant")[i % 2], "\u6c34" * 100, 100) for i in range(20)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, n_tokens long")
+    windows = format_conversations(turns, budget=600, history=100, tokens="n_tokens").collect()
+    assert len(windows) > 3 and all(104 <= w.n_tokens <= 600 and w.text.count("\u6c34") < 600 for w in windows)
