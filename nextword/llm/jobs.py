@@ -23,6 +23,7 @@ from .prefilter import likely_in
 from .quality import fit_quality, score_quality
 from .token_counts import count_tokens
 from .toxicity import fit_toxicity, score_toxicity
+from .vector_codes import coding_report
 from .warc import HEADERS_ONLY, register_warc
 
 
@@ -95,6 +96,11 @@ def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
     return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
 
 
+def embedding_codes(spark: SparkSession, base: str) -> DataFrame:
+    """Four-byte codes of all embeddings, with the error of each and of all with its label."""
+    return coding_report(read_table(spark, base, "embeddings"))
+
+
 def flattened_shares(docs: DataFrame, domain_col: str, power: float = 0.5) -> dict[str, float]:
     """Target shares between the domains' own and equal ones: their characters to a power below 1."""
     sizes = (docs.where(F.col(domain_col).isNotNull()).groupBy(domain_col)
