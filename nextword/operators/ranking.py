@@ -41,7 +41,7 @@ def sort_knowledge_base(scores: DataFrame) -> DataFrame:
     return scores.orderBy(*kb_order())
 
 
-def _sorted_with_ids(df: DataFrame, order) -> DataFrame:
+def sorted_with_ids(df: DataFrame, order) -> DataFrame:
     """Sort globally and tag each row with its partition and in-partition index.
 
     The tagged rows are stored once as Parquet under the session's checkpoint
@@ -76,7 +76,7 @@ def positions(df: DataFrame, order=None, name: str = "pos") -> DataFrame:
     total order (the knowledge-base order is, as trigrams are unique).
     """
     order = order or kb_order()
-    tagged = _sorted_with_ids(df, order)
+    tagged = sorted_with_ids(df, order)
     offsets = _partition_offsets(tagged)
     cols = [c for c in df.columns]
     return (
@@ -94,7 +94,7 @@ def rank_all(scores: DataFrame, name: str = "rank") -> DataFrame:
     in earlier partitions from a small per-chunk table, so a hot context is
     ranked by many tasks in parallel.
     """
-    tagged = _sorted_with_ids(scores, kb_order())
+    tagged = sorted_with_ids(scores, kb_order())
     chunks = tagged.groupBy(*CONTEXT, "_part").agg(
         F.count(F.lit(1)).alias("_rows"), F.min("_idx").alias("_first"))
     earlier = Window.partitionBy(*CONTEXT).orderBy("_part").rowsBetween(

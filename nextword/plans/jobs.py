@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import backoff as O
 from ..operators import counts as C
 from ..operators import lookup as L
 from ..operators import parse as P
@@ -20,6 +21,8 @@ from ..operators import paths as G
 from ..operators import ranking as R
 from ..operators import reports as Rep
 from ..operators import scoring as S
+from ..operators import sessions as H
+from ..operators import similarity as N
 from ..operators import sketches as K
 from ..operators import updates as U
 from ..sources.tables import (
@@ -32,6 +35,7 @@ from ..session import materialize, work_path
 from ..sources import stages as ST
 from . import build as B
 from . import evaluation as E
+from . import periods as Q
 from . import staged as T
 
 
@@ -51,6 +55,12 @@ def _kb(spark: SparkSession, base: str, weights: str = "compat") -> DataFrame:
     return B.knowledge_base(_lines(spark, base), weights)
 
 
+def _listed_contexts(spark: SparkSession, base: str) -> DataFrame:
+    """The distinct contexts of both sides of the compared pairs, without null words."""
+    sides = (F.struct(F.col(f"{s}1").alias("w1"), F.col(f"{s}2").alias("w2")) for s in "ab")
+    return _pairs(spark, base).select(F.inline(F.array(*sides))).where("w1 is not null and w2 is not null").distinct()
+
+
 # ---------------------------------------------------------------- validation
 
 def filter_trigram_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -444,3 +454,33 @@ def beam_phrase_completion(spark: SparkSession, base: str) -> DataFrame:
                 .unionByName(pairs.select(F.col("b1").alias("w1"), F.col("b2").alias("w2")))
                 .where(F.col("w1").isNotNull() & F.col("w2").isNotNull()))
     return G.beam_phrase_completion(_kb(spark, base), contexts, 3)
+
+
+# ---------------------------------------------------------------- contexts and periods
+
+def similar_contexts(spark: SparkSession, base: str) -> DataFrame:
+    """The ten contexts whose continuations overlap most with those of each compared context."""
+    return N.similar_contexts(materialize(_kb(spark, base), "knowledge-base"), _listed_contexts(spark, base))
+
+
+def suggest_for_every_context(spark: SparkSession, base: str) -> DataFrame:
+    """Five next words for every requested context; unseen ones back off to their second word."""
+    c = _counts(spark, base)
+    return O.suggest_for_contexts(_requests(spark, base), c.trigrams, c.bigrams, c.unigrams, c.total)
+
+
+def context_lookup(spark: SparkSession, base: str) -> DataFrame:
+    """All ranked continuations of the compared contexts, read from the stored knowledge-base table."""
+    path = f"{_work(spark, 'lookup')}/table"
+    T.export_knowledge_base_table(spark, _kb(spark, base), path)
+    return T.lookup_contexts(spark, path, _listed_contexts(spark, base))
+
+
+def next_word_changes_by_century(spark: SparkSession, base: str) -> DataFrame:
+    """Contexts whose best next word changed from one century of the corpus to the next."""
+    return Q.next_word_changes_by_century(_records(spark, base))
+
+
+def session_completion_accuracy(spark: SparkSession, base: str) -> DataFrame:
+    """Per typing session, how many words in a row were the knowledge base's first suggestion."""
+    return H.session_completion_accuracy(_kb(spark, base), _requests(spark, base))

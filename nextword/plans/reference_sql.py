@@ -522,3 +522,61 @@ SELECT a AS w1, b AS w2, CAST(rank AS INTEGER) AS rank, [x, y, z] AS words,
        round(score, 9) AS score
 FROM (SELECT *, row_number() OVER (PARTITION BY a, b ORDER BY score DESC, x, y, z) AS rank
       FROM paths) WHERE rank <= 3"""
+
+_LISTED = """listed AS (SELECT DISTINCT w1, w2 FROM (SELECT a1 AS w1, a2 AS w2 FROM context_pairs
+           UNION ALL SELECT b1, b2 FROM context_pairs) WHERE w1 IS NOT NULL AND w2 IS NOT NULL)"""
+
+CONTEXT_LOOKUP_SQL = f"""{pipeline()}, {_LISTED},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY w1, w2 ORDER BY prob DESC, w3) AS rank FROM kept)
+SELECT w1, w2, w3, {_r('prob')}, rank FROM ranked SEMI JOIN listed USING (w1, w2)"""
+
+SIMILAR_CONTEXTS_SQL = f"""{pipeline()}, {_LISTED},
+sizes AS (SELECT w1, w2, count(*) AS n FROM kept GROUP BY 1, 2),
+pairs AS (SELECT q.w1, q.w2, o.w1 AS other_w1, o.w2 AS other_w2, count(*) AS shared
+          FROM listed JOIN kept q USING (w1, w2) JOIN kept o ON o.w3 = q.w3 AND (o.w1 <> q.w1 OR o.w2 <> q.w2)
+          GROUP BY ALL),
+alike AS (SELECT p.*, shared / (a.n + b.n - shared) AS overlap
+             FROM pairs p JOIN sizes a USING (w1, w2) JOIN sizes b ON b.w1 = other_w1 AND b.w2 = other_w2)
+SELECT w1, w2, row_number() OVER (PARTITION BY w1, w2 ORDER BY overlap DESC, shared DESC, other_w1, other_w2) AS rank,
+       other_w1, other_w2, shared, {_r('overlap')}
+FROM alike QUALIFY rank <= 10"""
+
+SUGGEST_FOR_EVERY_CONTEXT_SQL = f"""{pipeline('published')},
+asked AS (SELECT DISTINCT w1, w2 FROM prediction_requests WHERE w1 IS NOT NULL AND w2 IS NOT NULL),
+unseen AS (SELECT * FROM asked ANTI JOIN t USING (w1, w2)),
+after_word AS (SELECT b.x AS w2, b.y AS w3,
+                0.5 * {_weight('b.n', 'published')} * (b.n / nullif(u2.n, 0))
+                + 0.5 * (1 - {_weight('b.n', 'published')}) * (u3.n / nullif(z.c0, 0)) AS prob
+         FROM b JOIN u u2 ON u2.w = b.x JOIN u u3 ON u3.w = b.y CROSS JOIN z),
+every AS (SELECT w1, w2, w3, prob, true AS seen FROM kept SEMI JOIN asked USING (w1, w2)
+          UNION ALL SELECT w1, w2, w3, prob, false FROM unseen JOIN after_word USING (w2) WHERE prob BETWEEN 0 AND 1)
+SELECT w1, w2, w3, {_r('prob')}, row_number() OVER (PARTITION BY w1, w2 ORDER BY prob DESC, w3) AS rank, seen
+FROM every QUALIFY rank <= 5"""
+
+SESSION_COMPLETION_ACCURACY_SQL = f"""{pipeline()},
+best AS (SELECT w1, w2, w3 FROM kept QUALIFY row_number() OVER (PARTITION BY w1, w2 ORDER BY prob DESC, w3) = 1),
+typed AS (SELECT r.*, coalesce(w3 = next_word, false) AS hit
+          FROM (SELECT DISTINCT * FROM prediction_requests WHERE next_word IS NOT NULL) r LEFT JOIN best USING (w1, w2)),
+runs AS (SELECT *, sum(CASE WHEN hit THEN 0 ELSE 1 END) OVER (PARTITION BY session_id ORDER BY requested_at, request_id) AS run
+         FROM typed),
+sums AS (SELECT session_id, run, count(*) AS n, count_if(hit) AS hits FROM runs GROUP BY 1, 2)
+SELECT session_id, CAST(sum(n) AS BIGINT) AS typed, CAST(sum(hits) AS BIGINT) AS predicted, max(hits) AS longest_run
+FROM sums GROUP BY 1"""
+
+NEXT_WORD_CHANGES_BY_CENTURY_SQL = f"""WITH {records_cte()},
+r AS (SELECT *, year // 100 * 100 AS c FROM records),
+t AS (SELECT c, w1, w2, w3, sum(occurrences) AS n FROM r GROUP BY ALL),
+b AS (SELECT c, x, y, sum(n) AS n FROM (SELECT c, w1 AS x, w2 AS y, n FROM t UNION ALL SELECT c, w2, w3, n FROM t) GROUP BY ALL),
+u AS (SELECT c, w, sum(n) AS n FROM (SELECT c, unnest([w1, w2, w3]) AS w, n FROM t) GROUP BY ALL),
+z AS (SELECT c, sum(n) AS c0 FROM t GROUP BY 1),
+s AS (SELECT t.c, t.w1, t.w2, t.w3, u3.n AS n1, b23.n AS n2, t.n AS n3, z.c0, u2.n AS c1, b12.n AS c2
+      FROM t JOIN b b12 ON b12.c = t.c AND b12.x = t.w1 AND b12.y = t.w2
+      JOIN b b23 ON b23.c = t.c AND b23.x = t.w2 AND b23.y = t.w3
+      JOIN u u2 ON u2.c = t.c AND u2.w = t.w2 JOIN u u3 ON u3.c = t.c AND u3.w = t.w3 JOIN z ON z.c = t.c),
+{scored_cte('published')},
+best AS (SELECT w1, w2, CAST(c AS INTEGER) AS century, w3 AS word, prob FROM scored WHERE prob BETWEEN 0 AND 1
+         QUALIFY row_number() OVER (PARTITION BY w1, w2, c ORDER BY prob DESC, w3) = 1),
+steps AS (SELECT *, lag(century) OVER o AS previous_century, lag(word) OVER o AS previous_word, lag(prob) OVER o AS previous_prob
+          FROM best WINDOW o AS (PARTITION BY w1, w2 ORDER BY century))
+SELECT w1, w2, century, word, {_r('prob')}, previous_century, previous_word, {_r('previous_prob')}
+FROM steps WHERE previous_word <> word"""

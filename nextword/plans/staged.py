@@ -29,12 +29,17 @@ from ..sources.stages import (
     path_exists,
     publish_knowledge_base,
     read_knowledge_base_text,
+    read_ngram_sequencefile,
     save_stage,
     stage_complete,
+    write_knowledge_base,
 )
-from .build import corpus_stats, count_records
+from ..session import materialize
+from .build import corpus_stats, count_records, knowledge_base
 
 KB_COLUMNS = ["w1", "w2", "w3", "prob"]
+#: Folder inside an exported table with the first and last context of each file; readers of the table ignore it.
+FILE_RANGES = "_file_ranges"
 
 
 def stats_stage_path(work_dir: str) -> str:
@@ -88,6 +93,20 @@ def build_knowledge_base(spark: SparkSession, lines: DataFrame | None, out_path:
     return read_knowledge_base_text(spark, out_path).select(*KB_COLUMNS)
 
 
+def build_from_sequencefile(spark: SparkSession, corpus_path: str, out_path: str,
+                            weights: str = "compat") -> None:
+    """The whole build as one command: a stored corpus in, the ordered knowledge base as text out.
+
+    ``corpus_path`` holds SequenceFiles of row number to line. ``out_path`` must not exist;
+    its files in name order hold the lines ``w1 w2 w3 prob<TAB>`` in global order. It is written last and is complete once it
+    has a ``_SUCCESS`` marker. Any failure is raised.
+    """
+    if path_exists(spark, out_path):
+        raise FileExistsError(f"output path already exists: {out_path}")
+    lines = materialize(read_ngram_sequencefile(spark, corpus_path), "corpus")
+    write_knowledge_base(knowledge_base(lines, weights), out_path)
+
+
 def build_gram_index(spark: SparkSession, lines: DataFrame, index_path: str,
                      token_pattern: str = HEBREW_TOKEN) -> DataFrame:
     """First stage: store every gram with its total and its trigrams, then reload it."""
@@ -110,13 +129,18 @@ def export_knowledge_base_table(spark: SparkSession, kb: DataFrame, path: str) -
     Rows are range-partitioned and sorted by ``(w1, w2, rank)``, so every
     Parquet file and row group covers a narrow key range; a filter on
     ``w1``/``w2`` is pushed to the scan and skips the rest by min/max
-    statistics. A hot context spans several files instead of one.
+    statistics. A hot context spans several files instead of one. The key range
+    of every file is stored beside them, so that lookups needn't even open the others.
     """
     ranked = rank_all(kb)
     (ranked.repartitionByRange("w1", "w2", "rank")
      .sortWithinPartitions("w1", "w2", "rank")
      .write.parquet(path))
-    return spark.read.parquet(path)
+    table = spark.read.parquet(path)
+    key = F.struct("w1", "w2")
+    (table.groupBy(F.col("_metadata.file_name").alias("file")).agg(F.min(key).alias("first"), F.max(key).alias("last"))
+     .write.parquet(f"{path.rstrip('/')}/{FILE_RANGES}"))
+    return table
 
 
 def lookup_context(spark: SparkSession, table_path: str, w1: str, w2: str) -> DataFrame:
@@ -126,6 +150,29 @@ def lookup_context(spark: SparkSession, table_path: str, w1: str, w2: str) -> Da
             .orderBy("rank"))
 
 
+def files_with_contexts(spark: SparkSession, table_path: str, contexts: DataFrame) -> list[str]:
+    """The files of an exported table whose key range holds at least one of ``contexts``.
+
+    The ranges, one row per file, are stored beside the table; the list is as long as the table has files at most.
+    """
+    ranges = spark.read.parquet(f"{table_path.rstrip('/')}/{FILE_RANGES}")
+    key = F.struct("w1", "w2")
+    held = contexts.select(key.alias("key")).distinct().join(
+        F.broadcast(ranges), F.col("key").between(F.col("first"), F.col("last")))
+    return sorted(f"{table_path.rstrip('/')}/{r.file}" for r in held.select("file").distinct().collect())
+
+
+def lookup_contexts(spark: SparkSession, table_path: str, contexts: DataFrame) -> DataFrame:
+    """All ranked continuations of the listed contexts, reading only files that can hold them.
+
+    ``contexts`` has ``w1, w2``; repeated ones count once, those with a null word match nothing.
+    """
+    contexts = contexts.select("w1", "w2").where("w1 is not null and w2 is not null")
+    files = files_with_contexts(spark, table_path, contexts)
+    table = spark.read.parquet(*files) if files else spark.read.parquet(table_path).limit(0)
+    return table.join(contexts, ["w1", "w2"], "left_semi").select(*KB_COLUMNS, "rank")
+
+
 def store_merged_corpus(spark: SparkSession, lines: DataFrame, updates: DataFrame,
                         path: str) -> DataFrame:
     """Upsert deliveries into the corpus and store the result, each file in order of ``row_id``.

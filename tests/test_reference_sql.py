@@ -68,6 +68,11 @@ CASES = {
     "score_gram_index": sql.KNOWLEDGE_BASE_SQL,
     "merge_line_updates": sql.MERGE_LINE_UPDATES_SQL,
     "refresh_knowledge_base": sql.REFRESH_KNOWLEDGE_BASE_SQL,
+    "similar_contexts": sql.SIMILAR_CONTEXTS_SQL,
+    "suggest_for_every_context": sql.SUGGEST_FOR_EVERY_CONTEXT_SQL,
+    "context_lookup": sql.CONTEXT_LOOKUP_SQL,
+    "next_word_changes_by_century": sql.NEXT_WORD_CHANGES_BY_CENTURY_SQL,
+    "session_completion_accuracy": sql.SESSION_COMPLETION_ACCURACY_SQL,
 }
 
 
