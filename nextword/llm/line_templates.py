@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ..session import materialize
 from .components import connected_components
 from .shipping import ship_package
-from .words import LOWER, NOT_BLANK, hash_spans, mix, text_bytes, word_spans
+from .words import LOWER, NOT_BLANK, hash_spans, mix, text_bytes, text_slices, word_spans
 
 #: Leading words at most; short lines have fewer, one for every three words.
 LEADING = 3
@@ -68,12 +68,13 @@ def _hashes(values: np.ndarray) -> pa.Array:
 def _list(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Columns key, id, text: each document's lines, with their tree nodes and numbers of words."""
     for batch in batches:
-        lines = Lines(batch.column(2))
-        keep = np.flatnonzero(lines.n)
-        at = pa.array(lines.row[keep])
-        yield pa.RecordBatch.from_arrays(
-            [_hashes(lines.line[keep]), _hashes(lines.node[keep]), pa.array(lines.n[keep].astype(np.int64)),
-             batch.column(0).take(at), batch.column(1).take(at)], ["line", "node", "words", "key", "id"])
+        for texts, rows in text_slices(batch.column(2)):
+            lines = Lines(texts)
+            keep = np.flatnonzero(lines.n)
+            at = pa.array(rows[lines.row[keep]])
+            yield pa.RecordBatch.from_arrays(
+                [_hashes(lines.line[keep]), _hashes(lines.node[keep]), pa.array(lines.n[keep].astype(np.int64)),
+                 batch.column(0).take(at), batch.column(1).take(at)], ["line", "node", "words", "key", "id"])
 
 
 def _node_filter(nodes: DataFrame) -> np.ndarray:
@@ -93,8 +94,8 @@ def _templates(texts: DataFrame, seen: DataFrame, min_docs: int) -> DataFrame:
 
     def fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The words after the leading ones of each line in such a node, and how many have to stay."""
-        for batch in batches:
-            lines = Lines(batch.column(0))
+        for texts, _ in (part for batch in batches for part in text_slices(batch.column(0))):
+            lines = Lines(texts)
             slot = lines.node % np.uint64(NODE_BITS)
             shared = (table.value[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63))) & np.uint64(1) > 0
             at = np.flatnonzero(shared & (lines.n >= SHORTEST))
@@ -125,14 +126,19 @@ def _templates(texts: DataFrame, seen: DataFrame, min_docs: int) -> DataFrame:
 def _drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Columns key, text, lines to drop: the text without those lines."""
     for batch in batches:
-        lines = Lines(batch.column(1))
-        flat, cuts, first = lines.flat, lines.cuts, lines.first
-        texts = []
-        for i, drops in enumerate(batch.column(2).to_pylist()):
-            a, b = first[i], first[i + 1]
-            gone = np.isin(lines.line[a:b], np.array(drops, np.int64).view(np.uint64))
-            kept = b"".join(flat[cuts[j]:cuts[j + 1]].tobytes() for j in range(a, b) if not gone[j - a])
-            texts.append((kept[:-1] if b > a and gone[-1] and kept.endswith(b"\n") else kept).decode())
+        drops = batch.column(2)
+        kept: list[list[bytes]] = [[] for _ in range(batch.num_rows)]
+        ends_gone = [False] * batch.num_rows
+        for texts, rows in text_slices(batch.column(1)):
+            lines = Lines(texts)
+            for i, row in enumerate(rows):
+                a, b = lines.first[i], lines.first[i + 1]
+                if b > a:
+                    gone = np.isin(lines.line[a:b], drops[int(row)].values.to_numpy().view(np.uint64))
+                    kept[row] += [lines.flat[lines.cuts[j]:lines.cuts[j + 1]].tobytes() for j in range(a, b) if not gone[j - a]]
+                    ends_gone[row] = bool(gone[-1])
+        whole = [b"".join(parts) for parts in kept]
+        texts = [(t[:-1] if end and t.endswith(b"\n") else t).decode() for t, end in zip(whole, ends_gone)]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["key", "text"])
 
 
@@ -164,15 +170,18 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 3, id_col: str = "doc_
     document's lines don't recur just because it was copied. With
     ``spare_copies`` near copies too keep the lines they share with each other, so
     that they can still be recognised as near-duplicates. All rows
-    and columns stay; texts may become empty. Null texts stay null.
+    and columns stay; texts may become empty. Null texts stay null. Very long texts are
+    worked through in parts, so memory is needed for a batch of texts and one part.
     """
     ship_package(docs.sparkSession)
-    rows = docs.withColumn("_key", F.xxhash64(F.col(text_col), F.length(text_col)))
+    row = F.struct(*docs.columns)
+    rows = docs.select(row.alias("row"), F.xxhash64(F.col(text_col), F.length(text_col)).alias("key"),
+                       F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
-    listed = rows.select("_key", F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
+    listed = rows.select("key", "id", "text").mapInArrow(
         _list, f"line long, node long, words long, key long, id {kind}")
     seen = materialize(listed.groupBy("line", "node", "words", "key").agg(F.min("id").alias("id")), "seen")
-    templates = materialize(_templates(rows.select(F.col(text_col).alias("text")), seen, min_docs), "templates")
+    templates = materialize(_templates(rows.select("text"), seen, min_docs), "templates")
     seen = materialize(seen.join(templates, "line", "left").select(
         "line", "words", "key", "id", F.coalesce("template", "line").alias("template")), "lines-by-template")
     texts = seen.groupBy("template", "key").agg(F.min("id").alias("id"))
@@ -187,9 +196,9 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 3, id_col: str = "doc_
     if spare_copies:
         hits = _outside_copies(seen, materialize(hits, "hits"))
     drops = materialize(hits.groupBy("key").agg(F.collect_list("line").alias("drops")), "drops")
-    texts = (rows.select(F.col("_key").alias("key"), F.col(text_col).alias("text")).dropDuplicates(["key"])
+    texts = (rows.select("key", "text").dropDuplicates(["key"])
              .join(drops, "key").select("key", "text", "drops").mapInArrow(_drop, "key long, text string"))
-    texts = materialize(texts.select(F.col("key").alias("_key"), F.col("text").alias("_text")), "shortened")
-    short = F.when(F.col("_found"), F.col("_text")).otherwise(F.col(text_col))
-    return (rows.join(texts.withColumn("_found", F.lit(True)), "_key", "left")
-            .withColumn(text_col, short).select(*docs.columns))
+    texts = materialize(texts.select("key", F.struct(F.col("text").alias("short")).alias("found")), "shortened")
+    text = F.when(F.col("found").isNotNull(), F.col("found.short")).otherwise(F.col("text"))
+    return rows.join(texts, "key", "left").select(
+        *(text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns))

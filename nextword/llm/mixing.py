@@ -12,6 +12,7 @@ stored between rounds.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,6 +28,8 @@ from .words import ALPHANUMERIC, word_hashes
 BUCKETS = 1 << 12
 #: How many words' worth of evidence a whole text gives; its words aren't independent.
 EVIDENCE = 10.0
+#: Hash values from which samples are drawn, many more than a corpus has texts.
+_DRAWS = 1 << 53
 
 
 @dataclass
@@ -66,13 +69,13 @@ class DomainModel:
 def fit_domains(labelled: DataFrame, domains: list[str], sample: int = 4000) -> DomainModel:
     """Naive Bayes over hashed words, from about ``sample`` rows of ``text, domain``.
 
-    The rows are chosen by a hash of their text and counted on the driver; the
-    bound keeps that to some tens of MB. The prior counts all rows.
+    The rows are chosen by a hash of their text, each text and domain once, and counted on the driver; the
+    bound keeps that to some tens of MB. The prior counts all rows. Without any rows, words say nothing.
     """
     rows = labelled.where(F.col("domain").isin(domains)).select(F.coalesce("text", F.lit("")).alias("text"), "domain")
     sizes = {r.domain: r["count"] for r in rows.groupBy("domain").count().collect()}
-    share = int(1_000_000 * min(1.0, sample / max(sum(sizes.values()), 1)))
-    table = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share).toArrow()
+    share = int(_DRAWS * min(1.0, sample / max(sum(sizes.values()), 1)))
+    table = rows.where(F.pmod(F.xxhash64("text"), F.lit(_DRAWS)) < share).distinct().toArrow()
     counts = np.zeros((BUCKETS, len(domains)))
     hashes, first = word_hashes(table["text"], ALPHANUMERIC)
     at = {d: i for i, d in enumerate(domains)}
@@ -93,6 +96,22 @@ def _rates(p: np.ndarray, steps: np.ndarray) -> np.ndarray:
     return rate
 
 
+def _unchanged(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Every document once, with its number of words."""
+    kind = docs.schema[id_col].dataType.simpleString()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = np.diff(word_hashes(batch.column(1), ALPHANUMERIC)[1]).astype(np.int64)
+            ones = np.ones(len(n))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), pa.array(ones), pa.array(ones.astype(np.int64))],
+                                             ["id", "n_words", "rate", "copies"])
+
+    ship_package(docs.sparkSession)
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return rows.mapInArrow(count, f"id {kind}, n_words long, rate double, copies long").withColumnRenamed("id", id_col)
+
+
 def mix_to_targets(docs: DataFrame, targets: dict[str, float], model: DomainModel, domain_col: str = "source",
                    id_col: str = "doc_id", text_col: str = "text", trust: float = 0.95, tolerance: float = 1e-3,
                    rounds: int = 100) -> DataFrame:
@@ -102,8 +121,11 @@ def mix_to_targets(docs: DataFrame, targets: dict[str, float], model: DomainMode
     share of all words, within ``tolerance`` of the total where any rates reach
     that. ``copies`` is the rate rounded up or down by a hash of id and text, so that
     copies add up to the rates. A document without words has rate 1. Targets
-    are scaled to a sum of 1; repeated rows and null ids are treated like others.
+    are scaled to a sum of 1; repeated rows and null ids are treated like others. Without targets every
+    rate is 1, and an empty table gives no rows. Targets that are still missed after ``rounds`` give a warning.
     """
+    if not targets:
+        return _unchanged(docs, id_col, text_col)
     goal = np.array([max(targets[d], 0.0) for d in model.domains])
     goal /= max(goal.sum(), 1e-12)
     rows = docs.select(F.col(id_col).alias("id"), F.col(domain_col).cast("string").alias("domain"),
@@ -147,6 +169,9 @@ def mix_to_targets(docs: DataFrame, targets: dict[str, float], model: DomainMode
             break
         steps = np.concatenate([steps, (miss / np.maximum(plain, 1.0))[None]])
         now = totals(steps)
+    else:
+        gap = np.abs(goal * plain.sum() - now) / max(plain.sum(), 1.0)
+        warnings.warn(f"targets missed by up to {gap.max():.2%} of all words, most for {model.domains[gap.argmax()]}")
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -223,16 +223,22 @@ def _joined(rows: DataFrame, hashes: DataFrame, percent: int | None = None) -> D
 
     ``rows`` has ``value, set, component``, ``hashes`` the hashes of each set. Of
     values with the same sets, one is enough. A long list is cut into blocks, and each
-    task compares two of them.
+    task compares two of them. The sets of the value's largest component have blocks of their own, which are
+    only compared with the others': a group of many copies costs in proportion to its size.
     """
     members = [F.bit_xor(F.xxhash64(F.lit(seed), "set")).alias(f"m{seed}") for seed in (1, 2)]
-    mixed = (rows.groupBy("value").agg(F.count("*").alias("n"), F.min("component").alias("x"),
-                                       F.max("component").alias("y"), *members).where("x <> y")
-             .groupBy("n", "m1", "m2").agg(F.min("value").alias("value")))
-    blocks = materialize(mixed.select("value", F.ceil(F.col("n") / _BLOCK).cast("int").alias("blocks")), "mixed")
-    own = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
-    dealt = (rows.join(blocks, "value").join(hashes, "set").withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    parts = rows.groupBy("value", "component").agg(F.count("*").alias("n"), *members)
+    mixed = (parts.groupBy("value").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("most"),
+                                        F.count("*").alias("parts"), *(F.bit_xor(m).alias(m) for m in ("m1", "m2")))
+             .where("parts > 1").groupBy("n", "m1", "m2").agg(F.min(F.struct("value", "most")).alias("v")))
+    blocks = lambda n: F.ceil(n / _BLOCK).cast("int")
+    mixed = materialize(mixed.select("v.value", F.col("v.most.component").alias("largest"), blocks(F.col("v.most.n")).alias("many"),
+                                     blocks(F.col("n") - F.col("v.most.n")).alias("few")), "mixed")
+    inside, draw = F.col("component") == F.col("largest"), F.xxhash64("set")
+    own = F.when(inside, F.col("few") + F.pmod(draw, F.col("many"))).otherwise(F.pmod(draw, F.col("few"))).cast("int")
+    others = F.when(inside, F.col("few")).otherwise(F.col("few") + F.col("many"))
+    dealt = (rows.join(mixed, "value").join(hashes, "set").withColumn("own", own)
+             .withColumn("other", F.explode(F.sequence(F.lit(0), others - 1)))
              .select("value", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
                      F.signum(F.col("own") - F.col("other")).cast("int").alias("side"), "set", "component", "hashes"))
     return materialize(dealt.groupBy("value", "i", "j").applyInArrow(_join_blocks(percent), "a binary, b binary"), "joined")

@@ -7,6 +7,8 @@ few numpy passes over its bytes. Null texts count as empty.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -34,6 +36,35 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return flat[at[0]:at[-1]], at - at[0]
 
 
+def text_slices(column: pa.Array, size: int = 1 << 20) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """A text column in parts of about ``size`` bytes, with the row of each text.
+
+    Longer texts are cut after line ends, so that work on lines needs memory for one part only. A
+    line that is longer stays whole.
+    """
+    flat, rows = text_bytes(column)
+    cuts: list[int] = []
+    parts = np.ones(len(rows) - 1, np.int64)
+    for row in np.flatnonzero(np.diff(rows) > size):
+        at, end = int(rows[row]) + size, int(rows[row + 1])
+        while at < end:
+            found = np.flatnonzero(flat[at:at + size] == 10)
+            at += int(found[0]) + 1 if len(found) else size
+            if len(found) and at < end:
+                cuts.append(at)
+                parts[row] += 1
+                at += size
+    bounds = np.sort(np.concatenate([rows, np.array(cuts, rows.dtype)]))
+    owner = np.repeat(np.arange(len(rows) - 1), parts)
+    i = 0
+    while i < len(owner):
+        j = max(i + 1, int(np.searchsorted(bounds, bounds[i] + size, "right")) - 1)
+        offsets = pa.py_buffer(np.ascontiguousarray(bounds[i:j + 1] - bounds[i], np.int64))
+        data = pa.py_buffer(flat[bounds[i]:bounds[j]])
+        yield pa.Array.from_buffers(pa.large_string(), j - i, [None, offsets, data]), owner[i:j]
+        i = j
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the information of each 64-bit value over all its bits."""
     x = x ^ (x >> np.uint64(32))
