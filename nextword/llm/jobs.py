@@ -22,7 +22,7 @@ from .neighbours import nearest_neighbours
 from .prefilter import likely_in
 from .quality import fit_quality, score_quality
 from .token_counts import count_tokens
-from .toxicity import fit_toxicity, score_toxicity
+from .toxicity import fit_toxicity, score_toxicity, with_words
 from .vector_codes import coding_report
 from .warc import HEADERS_ONLY, register_warc
 
@@ -42,6 +42,13 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
     return materialize(found, "labelled")
 
 
+def labelled_words(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """``words, label`` of the documents that ``labels`` has, for the toxicity models; no text is shuffled or stored."""
+    known = labels.where(F.col(label).isNotNull()).select("doc_id", F.col(label).alias("label"))
+    words = with_words(likely_in(docs.select("doc_id", "text"), known, "doc_id"))
+    return materialize(words.join(known, "doc_id").select("words", "label"), "labelled-words")
+
+
 def document_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs."""
     return near_duplicates(read_table(spark, base, "documents"), width=2, percent=80)
@@ -51,7 +58,7 @@ def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     """Toxicity of every document, learnt from four of five folds of the labelled ones."""
     docs = read_table(spark, base, "documents")
     labels = read_table(spark, base, "labels").where(fold(F.col("doc_id"), 5) != 0)
-    scores = score_toxicity(docs, fit_toxicity(labelled_texts(docs, labels, "toxic")))
+    scores = score_toxicity(docs, fit_toxicity(labelled_words(docs, labels, "toxic")))
     return scores.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

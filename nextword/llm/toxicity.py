@@ -1,10 +1,11 @@
 """Toxicity scores from two Kneser-Ney language models, one per class.
 
 A document's score compares how likely its words are under the model of toxic
-and under that of ordinary documents, per word. Each model discounts the counts
-of its class and hands the rest to the counts that both classes share. The rarer
-a word is in the class's share of the corpus, the more it rests on the shared
-counts, where both models agree; so a rare word says little about either class.
+and under that of ordinary documents, per different word. As in Kneser-Ney smoothing a word counts by the number of
+its contexts, here documents, and not by how often it occurs: a long document that repeats a word is one witness.
+Each model discounts its class's counts and hands the rest to the counts that both classes share.
+Of the difference between the models only what exceeds chance counts, so rare
+and ordinary expressions rest on the shared counts and say nothing.
 
 Words are counted in ``WORDS`` buckets. The counts gather all labelled rows, and
 the table stays as large as it is on any corpus.
@@ -21,27 +22,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .shipping import ship_package
-from .words import ALPHANUMERIC, word_hashes
+from .words import ALPHANUMERIC, text_slices, word_hashes
 
 WORDS = 1 << 20
 DISCOUNT = 0.75
-#: A word expected so often in a class rests half on the class's own counts.
-TRUSTED = 10.0
+#: How many standard errors a word's log ratio has to exceed before it counts.
+CERTAIN = 4.0
 
-def _buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of every word, and each row's first word."""
-    words, rows = word_hashes(texts, ALPHANUMERIC)
-    return (words % np.uint64(WORDS)).astype(np.int64), rows
+
+def _word_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The different buckets of each text's words, sorted, and where each text's begin."""
+    sets, sizes = [np.zeros(0, np.int64)], []
+    for part, _ in text_slices(texts, cut=False):
+        words, rows = word_hashes(part, ALPHANUMERIC)
+        row = np.repeat(np.arange(len(part)), np.diff(rows))
+        found = np.unique(row * WORDS + (words % np.uint64(WORDS)).astype(np.int64))
+        sets.append(found % WORDS)
+        sizes.append(np.bincount(found // WORDS, minlength=len(part)))
+    return np.concatenate(sets), np.concatenate([[0], *sizes]).cumsum()
+
+
+def with_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The documents with ``words``, much smaller than a text, in its place: the different buckets of its words."""
+    others = [c for c in docs.columns if c not in (text_col, "words")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, rows = _word_sets(batch.column(0))
+            lists = pa.ListArray.from_arrays(pa.array(rows.astype(np.int32)), pa.array(words.astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([lists, *batch.columns[1:]], ["words", *others])
+
+    ship_package(docs.sparkSession)
+    kept = docs.select(text_col, *others)
+    kinds = "".join(f", `{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields[1:])
+    return kept.mapInArrow(run, f"words array<int>{kinds}")
+
+
+def _lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    sizes = column.value_lengths().to_numpy(zero_copy_only=False)
+    return column.flatten().to_numpy().astype(np.int64), np.concatenate([[0], sizes]).cumsum()
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Columns text and label: the buckets that occurred, with their counts by label."""
+    """Columns words and label: the buckets that occurred, with the rows of each label that have them."""
     counts = np.zeros((2, WORDS), np.int64)
     for batch in batches:
-        buckets, rows = _buckets(batch.column(0))
+        words, rows = _lists(batch.column(0))
         toxic = np.repeat(batch.column(1).to_numpy(zero_copy_only=False) == 1, np.diff(rows))
-        counts[0] += np.bincount(buckets[~toxic], minlength=WORDS)
-        counts[1] += np.bincount(buckets[toxic], minlength=WORDS)
+        counts[0] += np.bincount(words[~toxic], minlength=WORDS)
+        counts[1] += np.bincount(words[toxic], minlength=WORDS)
     seen = np.flatnonzero(counts.any(axis=0))
     for i in range(0, len(seen), 1 << 16):
         at = seen[i:i + (1 << 16)]
@@ -51,43 +80,40 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass
 class ClassCounts:
-    """Word counts ``[class, bucket]`` of ordinary and toxic rows."""
+    """How many ordinary and toxic rows have each word: ``[class, bucket]``."""
 
     counts: np.ndarray
 
     def __post_init__(self) -> None:
-        self.totals = np.maximum(self.counts.sum(axis=1), 1.0)
-        self.kinds = np.count_nonzero(self.counts, axis=1)
+        self.totals = np.maximum(self.counts.sum(axis=1, dtype=np.float64), 1.0)
+        self.kinds = np.maximum(np.count_nonzero(self.counts, axis=1), 1)
 
     def log_ratios(self, n: np.ndarray | None = None) -> np.ndarray:
-        """Log of toxic over ordinary probability of words with the counts ``n`` (default: of every bucket)."""
+        """Log of toxic over ordinary probability of words with the counts ``n`` (default: of every bucket), as far as it is certain."""
         n = self.counts if n is None else n
         shared = (n.sum(axis=0) + 0.5) / (self.totals.sum() + 0.5 * WORDS)
-        logs = []
-        for own, total, kinds in zip(n, self.totals, self.kinds):
-            seen = np.maximum(own - DISCOUNT, 0) / total + DISCOUNT * kinds / total * shared
-            trust = total * shared / (total * shared + TRUSTED)
-            logs.append(np.log(trust * seen + (1 - trust) * shared))
-        return logs[1] - logs[0]
+        ordinary, toxic = (np.log(np.maximum(own - DISCOUNT, 0) / total + DISCOUNT * kinds / total * shared)
+                           for own, total, kinds in zip(n, self.totals, self.kinds))
+        seen = np.maximum(np.maximum(n[1], self.totals[1] * shared), 0.25)
+        ratio = toxic - ordinary
+        return np.sign(ratio) * np.maximum(np.abs(ratio) - CERTAIN / np.sqrt(seen), 0)
 
 
-def _left_out_means(texts: pa.Array, labels: np.ndarray, model: ClassCounts) -> np.ndarray:
+def _left_out_means(words: np.ndarray, rows: np.ndarray, labels: np.ndarray, model: ClassCounts) -> np.ndarray:
     """The mean log ratio of each counted text as if it hadn't been counted."""
-    buckets, rows = _buckets(texts)
     means = np.zeros(len(labels))
     for i, (a, b) in enumerate(zip(rows[:-1], rows[1:])):
         if b > a:
-            at, own = np.unique(buckets[a:b], return_counts=True)
-            n = model.counts[:, at].astype(float)
-            n[labels[i]] -= own
-            means[i] = model.log_ratios(n) @ own / (b - a)
+            n = model.counts[:, words[a:b]].astype(float)
+            n[labels[i]] -= 1
+            means[i] = model.log_ratios(n).mean()
     return means
 
 
 def _means(texts: pa.Array, ratios: np.ndarray) -> np.ndarray:
-    """The mean log ratio of each text's words; 0 without words."""
-    buckets, rows = _buckets(texts)
-    sums = np.concatenate([[0.0], np.cumsum(ratios[buckets], dtype=np.float64)])
+    """The mean log ratio of each text's different words; 0 without words."""
+    words, rows = _word_sets(texts)
+    sums = np.concatenate([[0.0], np.cumsum(ratios[words], dtype=np.float64)])
     return (sums[rows[1:]] - sums[rows[:-1]]) / np.maximum(np.diff(rows), 1)
 
 
@@ -119,14 +145,16 @@ def _cut(x: np.ndarray, n: np.ndarray, toxic: np.ndarray) -> tuple[float, float]
 
 
 def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
-    """Learn from all rows of ``text, label`` (1: toxic, 0: ordinary; others are left out).
+    """Learn from all rows of ``label`` (1: toxic, 0: ordinary; others are left out) and ``text``, or ``words`` instead.
 
     The rows are read twice: to count their words, then to fit the curve from
     mean log ratio to score, where each row is judged without its own words.
     Without any labelled rows every text scores 0.5.
     """
     ship_package(labelled.sparkSession)
-    rows = labelled.select("text", F.col("label").cast("int").alias("label")).where("label in (0, 1)")
+    if "words" not in labelled.columns:
+        labelled = with_words(labelled.select("text", "label"))
+    rows = labelled.select("words", F.col("label").cast("int").alias("label")).where("label in (0, 1)")
     sums = (rows.mapInArrow(_count, "bucket int, ordinary long, toxic long")
             .groupBy("bucket").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).toArrow())
     counts = np.zeros((2, WORDS), np.float32)
@@ -137,7 +165,7 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels = batch.column(1).to_numpy(zero_copy_only=False)
-            means = _left_out_means(batch.column(0), labels, shared.value)
+            means = _left_out_means(*_lists(batch.column(0)), labels, shared.value)
             yield pa.RecordBatch.from_arrays([pa.array(means.round(4)), batch.column(1)], ["mean", "label"])
 
     judged = (rows.mapInArrow(judge, "mean double, label int").groupBy("mean")

@@ -36,16 +36,16 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return flat[at[0]:at[-1]], at - at[0]
 
 
-def text_slices(column: pa.Array, size: int = 1 << 20) -> Iterator[tuple[pa.Array, np.ndarray]]:
+def text_slices(column: pa.Array, size: int = 1 << 20, cut: bool = True) -> Iterator[tuple[pa.Array, np.ndarray]]:
     """A text column in parts of about ``size`` bytes, with the row of each text.
 
-    Longer texts are cut after line ends, so that work on lines needs memory for one part only. A
-    line that is longer stays whole.
+    With ``cut``, longer texts are cut after line ends, so that work on lines needs memory for one
+    part only; a line that is longer stays whole.
     """
     flat, rows = text_bytes(column)
     cuts: list[int] = []
     parts = np.ones(len(rows) - 1, np.int64)
-    for row in np.flatnonzero(np.diff(rows) > size):
+    for row in np.flatnonzero(np.diff(rows) > size) if cut else ():
         at, end = int(rows[row]) + size, int(rows[row + 1])
         while at < end:
             found = np.flatnonzero(flat[at:at + size] == 10)
