@@ -26,7 +26,7 @@ def with_keys(docs: DataFrame, *columns: str) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity models, learnt from all labels, call toxic go."""
-    model = fit_toxicity(jobs.labelled_texts(docs, read_table(spark, sf_dir, "labels"), "toxic"))
+    model = fit_toxicity(jobs.labelled_words(docs, read_table(spark, sf_dir, "labels"), "toxic"))
     keyed = with_keys(docs)
     toxic = score_toxicity(keyed, model, id_col="_key").where("score >= 0.5").select("_key").distinct()
     return without(keyed, materialize(toxic, "toxic"), "_key").drop("_key")
