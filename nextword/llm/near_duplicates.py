@@ -222,8 +222,8 @@ def _joined(rows: DataFrame, hashes: DataFrame, percent: int | None = None) -> D
     """Links between different components among the sets of each ``value``.
 
     ``rows`` has ``value, set, component``, ``hashes`` the hashes of each set. Of
-    values with the same sets, one is enough. A long list is cut into blocks, and each
-    task compares two of them. The sets of the value's largest component have blocks of their own, which are
+    values with the same sets, one is enough. A short list is compared in one task. A long one is cut into blocks,
+    and each task compares two of them. There the sets of the value's largest component have blocks of their own, which are
     only compared with the others': a group of many copies costs in proportion to its size.
     """
     members = [F.bit_xor(F.xxhash64(F.lit(seed), "set")).alias(f"m{seed}") for seed in (1, 2)]
@@ -231,11 +231,12 @@ def _joined(rows: DataFrame, hashes: DataFrame, percent: int | None = None) -> D
     mixed = (parts.groupBy("value").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("most"),
                                         F.count("*").alias("parts"), *(F.bit_xor(m).alias(m) for m in ("m1", "m2")))
              .where("parts > 1").groupBy("n", "m1", "m2").agg(F.min(F.struct("value", "most")).alias("v")))
-    blocks = lambda n: F.ceil(n / _BLOCK).cast("int")
-    mixed = materialize(mixed.select("v.value", F.col("v.most.component").alias("largest"), blocks(F.col("v.most.n")).alias("many"),
-                                     blocks(F.col("n") - F.col("v.most.n")).alias("few")), "mixed")
-    inside, draw = F.col("component") == F.col("largest"), F.xxhash64("set")
-    own = F.when(inside, F.col("few") + F.pmod(draw, F.col("many"))).otherwise(F.pmod(draw, F.col("few"))).cast("int")
+    largest, rest = F.col("v.most.n"), F.col("n") - F.col("v.most.n")
+    blocks = lambda n, short: F.when(F.col("n") <= _BLOCK, short).otherwise(F.ceil(n / _BLOCK)).cast("int")
+    mixed = materialize(mixed.select("v.value", F.col("v.most.component").alias("largest"),
+                                     blocks(largest, 0).alias("many"), blocks(rest, 1).alias("few")), "mixed")
+    inside, draw = (F.col("component") == F.col("largest")) & (F.col("many") > 0), F.xxhash64("set")
+    own = F.when(inside, F.col("few") + F.pmod(draw, F.greatest("many", F.lit(1)))).otherwise(F.pmod(draw, F.col("few"))).cast("int")
     others = F.when(inside, F.col("few")).otherwise(F.col("few") + F.col("many"))
     dealt = (rows.join(mixed, "value").join(hashes, "set").withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), others - 1)))
