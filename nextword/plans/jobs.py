@@ -14,10 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import backoff as O
+from ..operators import corrections as X
 from ..operators import counts as C
+from ..operators import feedback as Fb
+from ..operators import keystrokes as Ks
 from ..operators import lookup as L
 from ..operators import parse as P
 from ..operators import paths as G
+from ..operators import probabilities as Pr
 from ..operators import ranking as R
 from ..operators import reports as Rep
 from ..operators import scoring as S
@@ -36,6 +40,7 @@ from ..sources import stages as ST
 from . import build as B
 from . import evaluation as E
 from . import periods as Q
+from . import releases as Re
 from . import staged as T
 
 
@@ -484,3 +489,46 @@ def next_word_changes_by_century(spark: SparkSession, base: str) -> DataFrame:
 def session_completion_accuracy(spark: SparkSession, base: str) -> DataFrame:
     """Per typing session, how many words in a row were the knowledge base's first suggestion."""
     return H.session_completion_accuracy(_kb(spark, base), _requests(spark, base))
+
+
+# ---------------------------------------------------------------- typed words and releases
+
+def next_word_probabilities(spark: SparkSession, base: str) -> DataFrame:
+    """The conditional probability of every observed trigram, and the share its context leaves to unseen words."""
+    return Pr.store_next_word_model(_counts(spark, base).trigrams, _work(spark, "next-word-model"))
+
+
+def keystroke_savings(spark: SparkSession, base: str) -> DataFrame:
+    """How much typing the suggestions save, per number of suggestions shown."""
+    return Ks.keystroke_savings(_kb(spark, base), _requests(spark, base))
+
+
+def correct_requested_words(spark: SparkSession, base: str) -> DataFrame:
+    """Requested words that the corpus lacks, with the known word most likely meant."""
+    return X.correct_requested_words(_requests(spark, base), _counts(spark, base).unigrams)
+
+
+def learn_from_typed_words(spark: SparkSession, base: str) -> DataFrame:
+    """The knowledge base of the corpus and the words that users typed, as ordered text read back."""
+    records = _records(spark, base).select("w1", "w2", "w3", "occurrences")
+    path = f"{_work(spark, 'typed-words')}/kb"
+    ST.write_knowledge_base(B.knowledge_base_from_records(
+        records.unionByName(Fb.typed_records(_requests(spark, base)))), path)
+    return ST.read_knowledge_base_text(spark, path).drop("line")
+
+
+def release_knowledge_base(spark: SparkSession, base: str) -> DataFrame:
+    """The published knowledge base after a rebuild from re-delivered lines was tested against it.
+
+    The hits of both and the decision are stored beside it.
+    """
+    work = _work(spark, "release")
+    lines = _lines(spark, base)
+    live = materialize(B.knowledge_base(lines), "live")
+    ST.publish_knowledge_base(live, f"{work}/published")
+    merged = materialize(U.merge_line_updates(lines, read_line_updates(spark, base)).select("row_id", "value"), "merged")
+    candidate = materialize(B.knowledge_base(merged), "candidate")
+    decision = Re.release_if_no_worse(live, candidate, _requests(spark, base), f"{work}/published")
+    report = [(decision.live_hits, decision.candidate_hits, decision.released)]
+    ST.save_stage(spark.createDataFrame(report, "live_hits long, candidate_hits long, released boolean"), f"{work}/decision")
+    return ST.read_knowledge_base_text(spark, f"{work}/published").drop("line")

@@ -580,3 +580,53 @@ steps AS (SELECT *, lag(century) OVER o AS previous_century, lag(word) OVER o AS
           FROM best WINDOW o AS (PARTITION BY w1, w2 ORDER BY century))
 SELECT w1, w2, century, word, {_r('prob')}, previous_century, previous_word, {_r('previous_prob')}
 FROM steps WHERE previous_word <> word"""
+
+NEXT_WORD_PROBABILITIES_SQL = f"""WITH {records_cte()},
+t AS (SELECT w1, w2, w3, sum(occurrences) AS n FROM records GROUP BY ALL HAVING n > 0),
+v AS (SELECT w2, w3, count(*) AS v FROM t GROUP BY ALL),
+word AS (SELECT w3, count(*) / (SELECT count(*) FROM v) AS p FROM v GROUP BY 1),
+pair AS (SELECT w2, w3, (greatest(v - 0.75, 0) + 0.75 * count(*) OVER b * p) / sum(v) OVER b AS p
+         FROM v JOIN word USING (w3) WINDOW b AS (PARTITION BY w2)),
+tri AS (SELECT w1, w2, w3, (greatest(n - 0.75, 0) + 0.75 * count(*) OVER c * p) / sum(n) OVER c AS prob,
+               0.75 * count(*) OVER c / sum(n) OVER c AS fallback
+        FROM t JOIN pair USING (w2, w3) WINDOW c AS (PARTITION BY w1, w2))
+SELECT w1, w2, w3, {_r('prob')}, {_r('fallback')} FROM tri"""
+
+KEYSTROKE_SAVINGS_SQL = f"""{pipeline()},
+typed AS (SELECT DISTINCT request_id, w1, w2, next_word, coalesce(k, 5) AS k FROM prediction_requests
+          WHERE w1 IS NOT NULL AND w2 IS NOT NULL AND next_word <> ''),
+steps AS (SELECT *, unnest(range(0, length(next_word))) AS p FROM typed),
+shown AS (SELECT s.request_id, s.p, o.w3 = s.next_word AS meant,
+                 row_number() OVER (PARTITION BY s.request_id, s.p ORDER BY o.prob DESC, o.w3) AS rank, s.k
+          FROM steps s JOIN kept o ON o.w1 = s.w1 AND o.w2 = s.w2 AND left(o.w3, s.p) = left(s.next_word, s.p)),
+picked AS (SELECT request_id, min(p) + 1 AS cost FROM shown WHERE meant AND rank <= k GROUP BY 1),
+sums AS (SELECT k, count(*) AS requests, CAST(sum(length(next_word)) AS BIGINT) AS letters,
+                CAST(sum(coalesce(cost, length(next_word))) AS BIGINT) AS keystrokes
+         FROM typed LEFT JOIN picked USING (request_id) GROUP BY 1)
+SELECT *, round(1 - keystrokes / letters, 9) AS savings FROM sums"""
+
+LEARN_FROM_TYPED_WORDS_SQL = f"""WITH {records_cte(name='corpus_records')},
+records AS (SELECT w1, w2, w3, occurrences FROM corpus_records UNION ALL
+            SELECT w1, w2, next_word, 1 FROM (SELECT DISTINCT request_id, w1, w2, next_word FROM prediction_requests)
+            WHERE regexp_full_match(w1, '{_TOK}') AND regexp_full_match(w2, '{_TOK}') AND regexp_full_match(next_word, '{_TOK}')),
+{COUNTS_CTES},
+{scored_cte()},
+{kept_cte()}
+SELECT w1, w2, w3, {_r('prob')} FROM kept"""
+
+RELEASE_KNOWLEDGE_BASE_SQL = f"""WITH {_MERGED},
+{records_cte()},
+{COUNTS_CTES},
+{scored_cte()},
+{kept_cte()},
+{records_cte('merged', 'm_records')},
+{counts_ctes('m_records', 'm_')},
+{scored_cte('compat', 'm_scored', 'm_s')},
+{kept_cte('compat', 'm_kept', 'm_scored')},
+versions AS (SELECT 'live' AS version, * FROM kept UNION ALL SELECT 'candidate', * FROM m_kept),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY version, w1, w2 ORDER BY prob DESC, w3) AS rank FROM versions),
+hits AS (SELECT count_if(version = 'live') AS live, count_if(version = 'candidate') AS candidate
+         FROM (SELECT DISTINCT request_id, w1, w2, next_word, k FROM prediction_requests) q
+         JOIN ranked r ON r.w1 = q.w1 AND r.w2 = q.w2 AND r.w3 = q.next_word AND r.rank <= coalesce(q.k, 5))
+SELECT w1, w2, w3, {_r('prob')} FROM versions, hits
+WHERE version = CASE WHEN hits.candidate >= hits.live THEN 'candidate' ELSE 'live' END"""

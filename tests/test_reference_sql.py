@@ -73,6 +73,10 @@ CASES = {
     "context_lookup": sql.CONTEXT_LOOKUP_SQL,
     "next_word_changes_by_century": sql.NEXT_WORD_CHANGES_BY_CENTURY_SQL,
     "session_completion_accuracy": sql.SESSION_COMPLETION_ACCURACY_SQL,
+    "next_word_probabilities": sql.NEXT_WORD_PROBABILITIES_SQL,
+    "keystroke_savings": sql.KEYSTROKE_SAVINGS_SQL,
+    "learn_from_typed_words": sql.LEARN_FROM_TYPED_WORDS_SQL,
+    "release_knowledge_base": sql.RELEASE_KNOWLEDGE_BASE_SQL,
 }
 
 
