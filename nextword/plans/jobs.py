@@ -10,6 +10,8 @@ directory and return what they read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ from ..operators import reports as Rep
 from ..operators import scoring as S
 from ..operators import sessions as H
 from ..operators import similarity as N
+from ..operators import suggestion_order as So
 from ..operators import sketches as K
 from ..operators import updates as U
 from ..sources.tables import (
@@ -532,3 +535,15 @@ def release_knowledge_base(spark: SparkSession, base: str) -> DataFrame:
     report = [(decision.live_hits, decision.candidate_hits, decision.released)]
     ST.save_stage(spark.createDataFrame(report, "live_hits long, candidate_hits long, released boolean"), f"{work}/decision")
     return ST.read_knowledge_base_text(spark, f"{work}/published").drop("line")
+
+
+def learn_suggestion_order(spark: SparkSession, base: str,
+                           until: dt.datetime = dt.datetime(2026, 3, 22, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """The word put first for every typed request from ``until`` on, in an order learnt from the requests before."""
+    records = _records(spark, base).groupBy("w1", "w2", "w3").agg(
+        F.sum("occurrences").alias("occurrences"), F.count("*").alias("records"))
+    records = materialize(records, "records-per-trigram")
+    scored = S.score_trigrams(B.count_records(records).stats, "published")
+    candidates = scored.join(records, ["w1", "w2", "w3"]).select("w1", "w2", "w3", "prob", "n3", "records")
+    return So.learn_suggestion_order(materialize(candidates, "candidates"), _requests(spark, base), until,
+                                     f"{_work(spark, 'suggestion-order')}/model")
