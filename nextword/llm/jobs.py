@@ -24,7 +24,7 @@ from .quality import fit_quality, score_quality
 from .token_counts import count_tokens
 from .toxicity import fit_toxicity, score_toxicity, with_words
 from .vector_codes import coding_report
-from .warc import HEADERS_ONLY, register_warc
+from .warc import VERIFIED, register_warc
 
 
 def fold(key: Column, folds: int) -> Column:
@@ -131,13 +131,14 @@ def document_rates(spark: SparkSession, base: str) -> DataFrame:
 def with_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     """Archive records of ``page_id, url, html``: of equal payloads the smallest id is stored, others refer to it.
 
-    Payloads of fewer than ``min_bytes`` are always stored. Null pages are empty.
+    Payloads of fewer than ``min_bytes`` are always stored, and so are those of pages without an id, which get no
+    record id. Null pages are empty. Rows that repeat the smallest id are all stored.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     sha = F.sha1(payload)
     firsts = materialize(pages.groupBy(sha.alias("sha")).agg(F.min("page_id").alias("first")), "payloads")
     known = pages.select("page_id", "url", payload.alias("payload"), sha.alias("sha")).join(firsts, "sha")
-    revisit = (F.length("payload") >= min_bytes) & (F.col("page_id") != F.col("first"))
+    revisit = F.coalesce((F.length("payload") >= min_bytes) & (F.col("page_id") != F.col("first")), F.lit(False))
     name = lambda page: F.concat(F.lit("urn:page:"), page.cast("string"))
     return known.select(
         name(F.col("page_id")).alias("record_id"), F.when(revisit, "revisit").otherwise("response").alias("record_type"),
@@ -153,11 +154,15 @@ def base32(hexadecimal: Column) -> Column:
 
 
 def archive_pages(spark: SparkSession, base: str) -> DataFrame:
-    """Write every page to WARC archives, read them back, and return what each record says."""
+    """Write every page to WARC archives, read them back, and return what each record holds.
+
+    Size and digest of a response are computed from the payload that was read; a revisit has those that it was written with.
+    """
     register_warc(spark)
     folder = work_path(spark, "archives")
     with_revisits(read_table(spark, base, "pages")).write.format("warc").mode("append").save(folder)
     page = lambda name: F.substring(name, 10, 20).cast("long")
-    return spark.read.format("warc").schema(HEADERS_ONLY).load(folder).select(
-        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+    return spark.read.format("warc").schema(VERIFIED).load(folder).select(
+        page("record_id").alias("page_id"), F.coalesce("read_bytes", "payload_bytes").alias("payload_bytes"),
+        F.coalesce("read_digest", "payload_digest").alias("payload_digest"), "record_type",
         page("refers_to").alias("refers_to"), "target_uri")

@@ -12,6 +12,8 @@ aren't read. A folder without any manifest is read whole.
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import io
 import json
 import re
@@ -35,6 +37,8 @@ SCHEMA = ("record_id string, record_type string, target_uri string, refers_to st
           "payload_bytes long, payload binary")
 #: The same without payloads; a read with this schema never loads them.
 HEADERS_ONLY = SCHEMA.removesuffix(", payload binary")
+#: Headers, and the size and digest of each response's payload as it was read; payloads are read in pieces and not kept.
+VERIFIED = f"{HEADERS_ONLY}, read_bytes long, read_digest string"
 #: Columns that come from a record's headers, with the header's name.
 HEADERS = {"record_id": "WARC-Record-ID", "record_type": "WARC-Type", "target_uri": "WARC-Target-URI",
            "refers_to": "WARC-Refers-To", "payload_digest": "WARC-Payload-Digest"}
@@ -71,8 +75,21 @@ def _headers(file) -> dict[str, str]:
     return fields
 
 
-def read_records(file, wanted, payloads: bool) -> Iterator[dict]:
-    """The records of one archive whose headers ``wanted`` accepts; other blocks are skipped unread."""
+def _measure(file, length: int) -> tuple[int, str]:
+    """Size and base32 SHA-1 of what the file holds of the next ``length`` bytes."""
+    sha, left = hashlib.sha1(), length
+    while left and (piece := file.read(min(left, 1 << 20))):
+        sha.update(piece)
+        left -= len(piece)
+    return length - left, base64.b32encode(sha.digest()).decode()
+
+
+def read_records(file, wanted, payloads: bool, verify: bool = False) -> Iterator[dict]:
+    """The records of one archive whose headers ``wanted`` accepts; other blocks are skipped unread.
+
+    ``payload_bytes`` is the size of the stored payload; a revisit stores none, so it has what the HTTP headers
+    of its page say, or null. With ``verify``, ``read_bytes`` and ``read_digest`` come from the payload itself.
+    """
     while True:
         line = file.readline()
         if not line:
@@ -86,14 +103,21 @@ def read_records(file, wanted, payloads: bool) -> Iterator[dict]:
             row[c] = row[c] and row[c].removeprefix("<").removesuffix(">")
         row["payload_digest"] = row["payload_digest"] and row["payload_digest"].removeprefix("sha1:")
         if wanted(row):
-            row["payload_bytes"], row["payload"] = length, None
-            head = 0
+            row |= dict.fromkeys(["payload", "read_bytes", "read_digest"])
+            size = ""
             if fields.get("content-type", "").startswith("application/http"):
                 file.readline()
-                row["payload_bytes"] = int(_headers(file).get("content-length", 0))
-                head = file.tell() - start
-            if payloads and row["record_type"] != "revisit":
-                row["payload"] = file.read(length - head)
+                size = _headers(file).get("content-length", "")
+            body, stored = file.tell(), length - (file.tell() - start)
+            if row["record_type"] == "revisit":
+                row["payload_bytes"] = int(size) if re.fullmatch("[0-9]+", size) else None
+            else:
+                row["payload_bytes"] = stored
+                if verify:
+                    row["read_bytes"], row["read_digest"] = _measure(file, stored)
+                    file.seek(body)
+                if payloads:
+                    row["payload"] = file.read(stored)
             yield row
         file.seek(start + length)
 
@@ -113,6 +137,8 @@ class Written(WriterCommitMessage):
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI; Hadoop's names for S3 mean the same store."""
+    path = re.sub(r"^s3[an]://", "s3://", path)
     return fs.FileSystem.from_uri(path) if re.match(r"\w+:/", path) else (fs.LocalFileSystem(), path)
 
 
@@ -181,7 +207,8 @@ class WarcReader(DataSourceReader):
             else:
                 file = io.BufferedReader(system.open_input_file(path), 1 << 16)
             with file:
-                for row in read_records(file, self._wanted, "payload" in self.columns):
+                verify = "read_bytes" in self.columns or "read_digest" in self.columns
+                for row in read_records(file, self._wanted, "payload" in self.columns, verify):
                     yield tuple(row[c] for c in self.columns)
 
 
