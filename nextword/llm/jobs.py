@@ -132,12 +132,14 @@ def with_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     """Archive records of ``page_id, url, html``: of equal payloads the smallest id is stored, others refer to it.
 
     Payloads of fewer than ``min_bytes`` are always stored, and so are those of pages without an id, which get no
-    record id. Null pages are empty. Rows that repeat the smallest id are all stored.
+    record id. Null pages are empty. Rows that repeat the smallest id are all stored. Only the hashes of repeated payloads
+    are joined to the pages, so that pages needn't be shuffled while these hashes fit a broadcast.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     sha = F.sha1(payload)
-    firsts = materialize(pages.groupBy(sha.alias("sha")).agg(F.min("page_id").alias("first")), "payloads")
-    known = pages.select("page_id", "url", payload.alias("payload"), sha.alias("sha")).join(firsts, "sha")
+    repeated = pages.groupBy(sha.alias("sha")).agg(F.min("page_id").alias("first"), F.count("*").alias("pages")).where("pages > 1")
+    firsts = materialize(repeated.select("sha", "first"), "repeated-payloads")
+    known = pages.select("page_id", "url", payload.alias("payload"), sha.alias("sha")).join(firsts, "sha", "left")
     revisit = F.coalesce((F.length("payload") >= min_bytes) & (F.col("page_id") != F.col("first")), F.lit(False))
     name = lambda page: F.concat(F.lit("urn:page:"), page.cast("string"))
     return known.select(
