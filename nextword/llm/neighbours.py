@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
+from .prefilter import sample_by_hash
 from .shipping import ship_package
 
 #: Vectors, and queries, that one task compares at a time.
@@ -176,8 +177,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, id_co
         return vectors.sparkSession.createDataFrame([], schema)
     size, n = sizes[0]
     rows, asked = rows.where(F.size("v") == size), usable(queries).where(F.size("v") == size)
-    share = int(1_000_000 * min(1.0, sample / n))
-    chosen = rows.where(F.pmod(F.xxhash64("v"), F.lit(1_000_000)) < share).select("v").distinct().toArrow()
+    chosen = sample_by_hash(rows.select("v"), "v", sample, n).toArrow()
     router = fit_router(_matrix(chosen["v"]), parts) if chosen.num_rows else None
     shared = vectors.sparkSession.sparkContext.broadcast(router)
 

@@ -1,4 +1,4 @@
-"""A membership filter of bounded size, to spare shuffling rows that can't join."""
+"""A membership filter of bounded size, to spare shuffling rows that can't join, and samples by hash."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _WORDS = 1 << 16
+#: Steps in which the size of a sample can be set; fine enough for any number of rows.
+_STEPS = 1 << 62
 
 
 def _slot(key: Column) -> tuple[Column, Column]:
@@ -14,6 +16,15 @@ def _slot(key: Column) -> tuple[Column, Column]:
         "shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
 
 
+def sample_by_hash(rows: DataFrame, key: str, about: int, total: int) -> DataFrame:
+    """The distinct rows among about ``about`` of ``total``, chosen by the hash of ``key``: the same at every run.
+
+    Copies count as one row, so that a value with very many of them can't fill the driver.
+    """
+    limit = _STEPS * min(about, total) // max(total, 1)
+    return rows.where(F.pmod(F.xxhash64(key), F.lit(_STEPS)) < F.lit(limit)).distinct()
+
+
 def likely_in(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` may occur in ``keys``; all that do occur are among them.
 

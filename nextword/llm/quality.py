@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .prefilter import sample_by_hash
 from .shipping import ship_package
 from .words import text_bytes
 
@@ -136,14 +137,13 @@ def _learn(texts: pa.Array, labels: np.ndarray, epochs: int, seed: int = 7) -> Q
 def fit_quality(labelled: DataFrame, sample: int = 4000, epochs: int = 15) -> QualityModel:
     """Learn from about ``sample`` rows of ``text, label`` (1: good, 0: bad; others are left out).
 
-    The rows are chosen by a hash of their text and fitted on the driver; the
+    The rows are chosen by a hash of their text, copies once, and fitted on the driver; the
     bound keeps that to some tens of MB and seconds. Without any labelled
     rows the scores mean nothing.
     """
     rows = labelled.select(F.coalesce("text", F.lit("")).alias("text"), F.col("label").cast("int").alias("label")).where("label in (0, 1)")
     n = rows.count()
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, sample / max(n, 1)))) if n > sample else rows
-    table = chosen.toArrow()
+    table = (sample_by_hash(rows, "text", sample, n) if n > sample else rows).toArrow()
     return _learn(table["text"], table["label"].to_numpy(), epochs)
 
 
