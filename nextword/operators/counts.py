@@ -72,13 +72,13 @@ def trigram_stats(trigrams: DataFrame, bigrams: DataFrame | None = None,
     ``n1 = U(w3)``, ``n2 = B(w2,w3)``, ``n3 = T``, ``c0 = C0``, ``c1 = U(w2)``,
     ``c2 = B(w1,w2)``. Every pair and word of a trigram is present in the derived
     tables, so the inner joins lose no row. ``C0`` is attached as a scalar subquery: it is
-    computed once and needs no join. See :func:`pooled_stats` for the joins.
+    computed once and needs no join. Other columns of ``trigrams`` come last. See :func:`pooled_stats` for the joins.
     """
     if total is None:
         total = corpus_total(trigrams)
     return (pooled_stats(trigrams, bigrams=bigrams, unigrams=unigrams)
             .withColumn("c0", total.select("c0").scalar())
-            .select(*TRIGRAM, "n1", "n2", "n3", "c0", "c1", "c2"))
+            .select(*TRIGRAM, "n1", "n2", "n3", "c0", "c1", "c2", *(c for c in trigrams.columns if c not in [*TRIGRAM, "n"])))
 
 
 def version_stats(trigrams: DataFrame, versions: Sequence[str]) -> DataFrame:
@@ -180,22 +180,18 @@ def gram_trigram_index(trigrams: DataFrame) -> DataFrame:
     One row per ``(gram_order, gram, w1, w2, w3)`` with the gram's corpus
     total ``gram_total``; order 0 (gram ``''``) carries ``C0`` on every
     trigram. A trigram has 7 rows, 6 when exactly two words are equal and 4
-    when all three are. Built from the trigram totals: a gram's total sums
-    one contribution per position (partial aggregation, so no gram key
-    collects raw records in one task), while membership rows are
-    de-duplicated inside each trigram row without a shuffle. The totals are
-    stored before the join, so that a common word's partition can be split.
+    when all three are. The totals are first put on the trigrams, which then
+    list their grams without a shuffle, so the rows of a trigram stay together.
     """
-    totals = (
-        trigrams.select(F.inline(_trigram_grams()), "n")
-        .groupBy("gram_order", "gram").agg(F.sum("n").alias("gram_total"))
-    )
-    totals = materialize(totals, "gram-totals")
-    members = trigrams.select(F.inline(_trigram_grams(distinct=True)), *TRIGRAM)
-    ordered = members.join(totals, ["gram_order", "gram"])
-    whole = trigrams.select(F.lit(0).alias("gram_order"), F.lit("").alias("gram"), *TRIGRAM,
-                            corpus_total(trigrams).scalar().alias("gram_total"))
-    return ordered.select("gram_order", "gram", *TRIGRAM, "gram_total").unionByName(whole)
+    stats = pooled_stats(trigrams, first_word=True).withColumn("c0", corpus_total(trigrams).scalar())
+
+    def gram(order: int, total: str, *words: str) -> Column:
+        return F.struct(F.lit(order).alias("gram_order"), F.concat_ws(" ", *words).alias("gram"), F.col(total).alias("gram_total"))
+
+    grams = F.array_distinct(F.array(
+        gram(1, "c", "w1"), gram(1, "c1", "w2"), gram(1, "n1", "w3"),
+        gram(2, "c2", "w1", "w2"), gram(2, "n2", "w2", "w3"), gram(3, "n3", *TRIGRAM), gram(0, "c0")))
+    return stats.select(F.inline(grams), *TRIGRAM).select("gram_order", "gram", *TRIGRAM, "gram_total")
 
 
 def stats_from_gram_index(index: DataFrame) -> DataFrame:
