@@ -12,7 +12,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links`` (columns ``a, b``).
 
     The component is the smallest node reachable. Each round hangs every node
-    on the smallest of its neighbours and is stored, so the work is a few
+    on the smallest of its neighbours and is stored, also halfway, so the work is a few
     joins per round and the rounds grow with the logarithm of the longest
     chain. The smallest neighbours are aggregated before they are joined
     back, so a node with very many links is split over tasks. Links with a
@@ -27,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         if state == before or not state[0]:
             break
         before = state
-        edges = _small_star(_large_star(edges)).distinct()
+        edges = _small_star(materialize(_large_star(edges), "large-stars")).distinct()
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
         edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
 
@@ -37,7 +37,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
     hung = edges.select(F.col("v").alias("u"), F.col("u").alias("w")).join(least, "u")
-    return hung.select(F.col("w").alias("u"), F.col("m").alias("v")).where("u <> v").distinct()
+    return hung.select(F.col("w").alias("u"), F.col("m").alias("v")).where("u <> v")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

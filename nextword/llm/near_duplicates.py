@@ -4,7 +4,8 @@ Every distinct shingle set gets a signature of ``COORDINATES`` minima. A set
 is posted under the values of the first ``POSTED`` of them; two sets whose
 similarity reaches the threshold agree on most coordinates, so pairs with fewer
 than ``MATCHES`` equal coordinates are dropped and the others are compared on
-their full sets. For counting equal coordinates, 16 bits of each are enough.
+their full sets. For counting equal coordinates, 8 bits of each are enough: of 38
+other coordinates, less than one in six pairs has one that is equal by chance.
 
 Values that only one set has can't match and fill a set's share of the order
 by rarity first. Two sets with ``COMMON`` common posted values share one of their
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 from .components import connected_components
-from .prefilter import likely_in
+from .prefilter import likely_in, split_by_filter
 from .shipping import ship_package
 from .words import mix, word_hashes
 
@@ -37,7 +38,10 @@ POSTED = 40
 COMMON = 19
 #: Size of the filter for coordinate values that occur more than once, 2 MB.
 FILTER_BITS = 1 << 24
-_BLOCK = 256
+#: Sets in a block whose sketches are compared in one task, 0.8 MB.
+SKETCH_BLOCK = 1 << 13
+#: Sets in a block whose full sets are compared in one task.
+SET_BLOCK = 256
 
 _seeds = mix(np.arange(1, 2 * COORDINATES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _XOR, _FACTOR = _seeds[:COORDINATES, None], _seeds[COORDINATES:, None] | np.uint64(1)
@@ -76,14 +80,14 @@ def _minima(shingles: np.ndarray, xor: np.ndarray, factor: np.ndarray) -> np.nda
 
 
 def signature(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The values to post, and 16 bits of every coordinate.
+    """The values to post, and 8 bits of every coordinate.
 
     Equal posted values of different coordinates don't occur. The coordinates that
     aren't posted are minima of 32-bit hashes.
     """
     posted = _minima(shingles, _XOR[:POSTED], _FACTOR[:POSTED])
     others = _minima((shingles >> np.uint64(32)).astype(np.uint32), _SHORT_XOR, _SHORT_FACTOR)
-    return posted ^ _seeds[:POSTED], mix(np.concatenate([posted, others])).astype(np.uint16)
+    return posted ^ _seeds[:POSTED], mix(np.concatenate([posted, others])).astype(np.uint8)
 
 
 def _describe(width: int, full: bool):
@@ -122,6 +126,15 @@ def _full_sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     return _sets(rows, width, full=True).select("set", "hashes")
 
 
+def _classes(described: DataFrame) -> DataFrame:
+    """One row per distinct set, with the smallest id and key of its texts; most sets without copies aren't shuffled."""
+    sets = described.where("n > 0").select("set", "id", "key", "hashes", "sketch")
+    repeated = materialize(sets.groupBy("set").agg(F.count("*").alias("copies")).where("copies > 1"), "repeated-sets")
+    single, others = split_by_filter(sets, repeated, "set")
+    return single.unionByName(others.groupBy("set").agg(
+        F.min("id").alias("id"), F.min("key").alias("key"), F.first("hashes").alias("hashes"), F.first("sketch").alias("sketch")))
+
+
 def _shared_bits(shared: DataFrame) -> np.ndarray:
     """A table of ``FILTER_BITS`` bits, set for the coordinate values that several sets have."""
     slot = F.pmod("value", F.lit(FILTER_BITS))
@@ -156,8 +169,8 @@ def _posted(classes: DataFrame) -> DataFrame:
 
 
 def _sketch_table(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Sketches as rows of 16-bit coordinates."""
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, COORDINATES)
+    """Sketches as rows of 8-bit coordinates."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, COORDINATES)
 
 
 def _matching(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -218,13 +231,13 @@ def _join_blocks(percent: int | None):
     return run
 
 
-def _joined(rows: DataFrame, hashes: DataFrame, percent: int | None = None) -> DataFrame:
-    """Links between different components among the sets of each ``value``.
+def _dealt(rows: DataFrame, block: int) -> DataFrame:
+    """Deal the sets of each ``value`` with several components to tasks, each of which compares two blocks ``i, j``.
 
-    ``rows`` has ``value, set, component``, ``hashes`` the hashes of each set. Of
-    values with the same sets, one is enough. A short list is compared in one task. A long one is cut into blocks,
-    and each task compares two of them. There the sets of the value's largest component have blocks of their own, which are
-    only compared with the others': a group of many copies costs in proportion to its size.
+    ``rows`` has ``value, set, component``. Of values with the same sets, one is enough. A list of up to
+    ``block`` sets is compared in one task. A longer one is cut into blocks. There the sets
+    of the largest component have blocks of their own, which are only compared with the others': a group of many copies
+    costs in proportion to its size.
     """
     members = [F.bit_xor(F.xxhash64(F.lit(seed), "set")).alias(f"m{seed}") for seed in (1, 2)]
     parts = rows.groupBy("value", "component").agg(F.count("*").alias("n"), *members)
@@ -232,32 +245,41 @@ def _joined(rows: DataFrame, hashes: DataFrame, percent: int | None = None) -> D
                                         F.count("*").alias("parts"), *(F.bit_xor(m).alias(m) for m in ("m1", "m2")))
              .where("parts > 1").groupBy("n", "m1", "m2").agg(F.min(F.struct("value", "most")).alias("v")))
     largest, rest = F.col("v.most.n"), F.col("n") - F.col("v.most.n")
-    blocks = lambda n, short: F.when(F.col("n") <= _BLOCK, short).otherwise(F.ceil(n / _BLOCK)).cast("int")
+    blocks = lambda n, short: F.when(F.col("n") <= block, short).otherwise(F.ceil(n / block)).cast("int")
     mixed = materialize(mixed.select("v.value", F.col("v.most.component").alias("largest"),
                                      blocks(largest, 0).alias("many"), blocks(rest, 1).alias("few")), "mixed")
     inside, draw = (F.col("component") == F.col("largest")) & (F.col("many") > 0), F.xxhash64("set")
     own = F.when(inside, F.col("few") + F.pmod(draw, F.greatest("many", F.lit(1)))).otherwise(F.pmod(draw, F.col("few"))).cast("int")
     others = F.when(inside, F.col("few")).otherwise(F.col("few") + F.col("many"))
-    dealt = (rows.join(mixed, "value").join(hashes, "set").withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), others - 1)))
-             .select("value", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                     F.signum(F.col("own") - F.col("other")).cast("int").alias("side"), "set", "component", "hashes"))
+    return (rows.join(mixed, "value").withColumn("own", own)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), others - 1)))
+            .select("value", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+                    F.signum(F.col("own") - F.col("other")).cast("int").alias("side"), "set", "component"))
+
+
+def _joined(rows: DataFrame, hashes: DataFrame, percent: int | None = None) -> DataFrame:
+    """Links between different components among the sets of each ``value``; ``hashes`` has the hashes of each set."""
+    dealt = _dealt(rows, SKETCH_BLOCK if percent is None else SET_BLOCK).join(hashes, "set")
     return materialize(dealt.groupBy("value", "i", "j").applyInArrow(_join_blocks(percent), "a binary, b binary"), "joined")
 
 
-def _across_components(posted: DataFrame, links: DataFrame, wanted: DataFrame, texts: DataFrame, width: int,
+def _stars(found: DataFrame) -> DataFrame:
+    """The components as links ``a, b`` of each set to the first of its component."""
+    return found.select(F.col("set").alias("a"), F.col("component").alias("b"))
+
+
+def _across_components(posted: DataFrame, found: DataFrame, wanted: DataFrame, texts: DataFrame, width: int,
                        percent: int) -> DataFrame:
-    """The links that are missing between the components of ``links``.
+    """The links that are missing between the components ``found`` (``set, component``).
 
     First the sets are gathered into families: what agrees on enough coordinates,
     directly or over others, is one. All similar sets are in one family, and
     there the full sets of different components are compared.
     """
-    found = materialize(connected_components(links).withColumnRenamed("node", "set"), "found")
     component = F.coalesce("component", "set").alias("component")
     rows = materialize(posted.join(found, "set", "left").select("value", "set", component), "postings")
     agreeing = _joined(rows, wanted.select("set", F.col("sketch").alias("hashes")))
-    families = connected_components(links.unionByName(agreeing)).select(F.col("node").alias("set"), F.col("component").alias("value"))
+    families = connected_components(_stars(found).unionByName(agreeing)).select(F.col("node").alias("set"), F.col("component").alias("value"))
     members = materialize(families.join(found, "set", "left").select("value", "set", component), "families")
     several = members.groupBy("value").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
     keys = members.join(several, "value", "left_semi").join(wanted.select("set", "key"), "set")
@@ -283,9 +305,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = docs.select(F.struct(F.col(id_col).alias("id"), F.xxhash64(text, F.length(text)).alias("key")).alias("id"),
                        text.alias("text"))
     described = materialize(_sets(rows, width, full=False).select("id.*", "n", "set", "hashes", "sketch"), "signatures")
-    classes = materialize(described.where("n > 0").groupBy("set")
-                          .agg(F.min("id").alias("id"), F.min("key").alias("key"), F.first("hashes").alias("hashes"),
-                               F.first("sketch").alias("sketch")), "classes")
+    classes = materialize(_classes(described), "classes")
     posted = materialize(_posted(classes), "posted")
     known = posted.select("set").distinct()
     wanted = likely_in(classes.select("set", "key", "sketch"), known, "set").join(known, "set", "left_semi")
@@ -295,8 +315,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     first = materialize(posted.groupBy("value").agg(F.min("set").alias("a")), "first")
     stars = posted.join(first, "value").where("a <> set").select("a", F.col("set").alias("b")).distinct()
     links = _similar(_matching(stars, sketches), texts, keys, width, percent)
-    links = links.unionByName(_across_components(posted, links, wanted, texts, width, percent))
-    groups = materialize(connected_components(links), "components")
+    found = materialize(connected_components(links).withColumnRenamed("node", "set"), "found")
+    missing = _across_components(posted, found, wanted, texts, width, percent)
+    groups = materialize(connected_components(_stars(found).unionByName(missing)), "components")
 
     ids = classes.select("set", "id").join(groups.withColumnRenamed("node", "set"), "set", "left").select(
         "set", "id", F.coalesce("component", "set").alias("component"))

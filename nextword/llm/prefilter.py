@@ -42,6 +42,12 @@ def without(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return rows.where("not _maybe").unionByName(found).drop("_maybe")
 
 
+def split_by_filter(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` surely isn't in ``keys``, and those that may be in it."""
+    rows = _flagged(rows, keys, key)
+    return rows.where("not _maybe").drop("_maybe"), rows.where("_maybe").drop("_maybe")
+
+
 def _flagged(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     word, bit = _slot(F.col(key))
     bits = keys.where(F.col(key).isNotNull()).groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))

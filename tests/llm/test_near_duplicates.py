@@ -3,7 +3,9 @@
 import random
 import re
 
-from nextword.llm.near_duplicates import _full_sets, near_duplicates
+from pyspark.sql import functions as F
+
+from nextword.llm.near_duplicates import COORDINATES, SKETCH_BLOCK, _classes, _dealt, _full_sets, _sets, near_duplicates
 
 
 def expected(rows, width, percent):
@@ -72,3 +74,22 @@ def test_each_wanted_text_is_read_once(spark):
     texts = spark.createDataFrame([(1, "a b c")] * 50 + [(2, "d e f"), (3, "g h i")], "key long, text string")
     wanted = spark.createDataFrame([(1,), (3,)], "key long")
     assert _full_sets(texts, wanted, 2).count() == 2
+
+
+def test_long_lists_are_dealt_without_copying_rows(spark):
+    # One value that 900 sets of a component and 600 sets on their own have, as in a large group of near copies.
+    rows = spark.createDataFrame([(7, b"%d" % i, b"c" if i < 900 else b"%d" % i) for i in range(1500)],
+                                 "value long, set binary, component binary")
+    assert _dealt(rows, SKETCH_BLOCK).count() == 1500
+    # Cut into blocks, every set outside the largest component still meets all others once.
+    met = {}
+    for r in _dealt(rows, 500).collect():
+        met.setdefault((r.i, r.j), []).append(r.set)
+    pairs = [frozenset((a, b)) for (i, j), s in met.items() for a in s for b in s if a < b and int(max(a, b, key=int)) >= 900]
+    assert len(set(pairs)) == 1500 * 1499 // 2 - 900 * 899 // 2
+
+
+def test_copies_are_one_class_with_the_smallest_id(spark):
+    rows = spark.createDataFrame([(5, "a b c"), (2, "A b c"), (9, "d e f"), (1, None)], "id long, text string")
+    classes = _classes(_sets(rows, 2, full=False).withColumn("key", F.col("id"))).collect()
+    assert sorted((r.id, r.key, len(r.sketch)) for r in classes) == [(2, 2, COORDINATES), (9, 9, COORDINATES)]
